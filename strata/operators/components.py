@@ -5,15 +5,18 @@ SoCC 2014) rewires edges towards the smallest label of each neighbourhood until
 every component is a star around its smallest vertex.  Each round is a few
 aggregates and joins over the edge table and needs O(log n) rounds in practice;
 no vertex list or component ever passes through the driver.  The edge table is
-checkpointed every round so the plan stays short.
+written to the shared checkpoint folder every round, so the plan stays short
+and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_dir, reliable_checkpoint
+from strata.session import materialize, remove_scratch, scratch_path
 
 
 def _normalize(edges: DataFrame) -> DataFrame:
@@ -66,10 +69,12 @@ def weak_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 200
     same type (direction and repeats are ignored).  Output ``(node, component)``;
     a vertex without edges is its own component.
     """
-    checkpoint_dir(vertices.sparkSession)
-    e = reliable_checkpoint(_normalize(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))))
-    for _ in range(max_rounds):
-        e = reliable_checkpoint(_small_star(_large_star(e)))
+    spark = vertices.sparkSession
+    work = scratch_path(spark, "components")
+    e = materialize(_normalize(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))), os.path.join(work, "0"))
+    for i in range(1, max_rounds + 1):
+        e = materialize(_small_star(_large_star(e)), os.path.join(work, str(i)))
+        remove_scratch(spark, os.path.join(work, str(i - 1)))
         if _is_star_forest(e):
             break
     else:

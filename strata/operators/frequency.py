@@ -4,7 +4,7 @@ relative frequencies, ordered listings and change logs applied to count tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -83,6 +83,7 @@ def change_rejections(changes: DataFrame) -> DataFrame:
 _STATE_OUT = StructType(
     [
         StructField("term", StringType()),
+        StructField("seg", LongType()),
         StructField("update_id", LongType()),
         StructField("cnt", LongType()),
         StructField("reason", StringType()),
@@ -90,37 +91,44 @@ _STATE_OUT = StructType(
     ]
 )
 
+# Hour of a change: the block unit that spreads one term's changes over many tasks.
+BLOCK_SECONDS = 3600
+
 
 def _fold_sorted_changes(batches):
-    """Apply changes streamed in (term, ts, update_id) order, one term at a time.
+    """Apply changes streamed in (term, segment, ts, update_id) order.
 
-    Only the current term's value is held, so memory stays constant however many
-    changes a term has.  Emits one 'final' row per term present at the end and one
-    'rejected' row per change the state refuses.
+    Only the current segment's value is held, so memory stays constant however
+    many changes a term has.  Emits one 'final' row per segment (``cnt`` null when
+    the term is absent at the segment's end) and one 'rejected' row per decrement
+    the state refuses.
     """
     import pandas as pd
 
-    term = None
+    key = None
     value = None  # None: absent
-    out_terms, out_ids, out_cnt, out_reason, out_kind = [], [], [], [], []
+    rows = {"term": [], "seg": [], "update_id": [], "cnt": [], "reason": [], "kind": []}
+
+    def emit(term, seg, uid, cnt, reason, kind):
+        rows["term"].append(term)
+        rows["seg"].append(seg)
+        rows["update_id"].append(uid)
+        rows["cnt"].append(cnt)
+        rows["reason"].append(reason)
+        rows["kind"].append(kind)
 
-    def flush():
-        if term is not None and value is not None:
-            out_terms.append(term)
-            out_ids.append(None)
-            out_cnt.append(value)
-            out_reason.append(None)
-            out_kind.append("final")
+    def frame():
+        return pd.DataFrame(rows).astype({"seg": "int64", "update_id": "Int64", "cnt": "Int64"})
 
     for pdf in batches:
-        terms = pdf["term"].tolist()
-        ids = pdf["update_id"].tolist()
-        ops = pdf["op"].tolist()
-        amounts = pdf["amount"].tolist()
-        for t, uid, op, a in zip(terms, ids, ops, amounts):
-            if t != term:
-                flush()
-                term, value = t, None
+        for t, seg, uid, op, a in zip(
+            pdf["term"].tolist(), pdf["seg"].tolist(), pdf["update_id"].tolist(), pdf["op"].tolist(),
+            pdf["amount"].tolist(),
+        ):
+            if (t, seg) != key:
+                if key is not None:
+                    emit(key[0], key[1], None, value, None, "final")
+                key, value = (t, seg), None
             a = None if a is None or a != a else int(a)
             if op == "inc":
                 value = (value or 0) + a
@@ -129,53 +137,80 @@ def _fold_sorted_changes(batches):
             elif op == "remove":
                 value = None
             elif op == "dec":
-                if value is None:
-                    reject = "dec_absent"
-                elif value < a:
-                    reject = "below_zero"
-                else:
-                    reject = None
+                reject = "dec_absent" if value is None else ("below_zero" if value < a else None)
                 if reject:
-                    out_terms.append(t)
-                    out_ids.append(uid)
-                    out_cnt.append(None)
-                    out_reason.append(reject)
-                    out_kind.append("rejected")
+                    emit(t, seg, uid, None, reject, "rejected")
                 else:
                     value -= a
                     if value == 0:
                         value = None
-        if len(out_terms) >= 65536:
-            yield pd.DataFrame(
-                {"term": out_terms, "update_id": out_ids, "cnt": out_cnt, "reason": out_reason, "kind": out_kind}
-            ).astype({"update_id": "Int64", "cnt": "Int64"})
-            out_terms, out_ids, out_cnt, out_reason, out_kind = [], [], [], [], []
-    flush()
-    yield pd.DataFrame(
-        {"term": out_terms, "update_id": out_ids, "cnt": out_cnt, "reason": out_reason, "kind": out_kind}
-    ).astype({"update_id": "Int64", "cnt": "Int64"})
+        if len(rows["term"]) >= 65536:
+            yield frame()
+            rows = {k: [] for k in rows}
+    if key is not None:
+        emit(key[0], key[1], None, value, None, "final")
+    yield frame()
+
+
+def reset_segments(valid: DataFrame) -> DataFrame:
+    """Add ``seg``: the number of the segment of each change within its term.
+
+    A ``set`` or ``remove`` fixes the state whatever came before, so it starts a
+    new segment, and segments can be folded independently.  ``seg`` is the
+    ``update_id`` of the latest set or remove at or before the change in (ts,
+    update_id) order, -1 before the first; it orders segments together with
+    ``seg_ts``, that change's time.
+
+    The "latest reset so far" is a running maximum.  A term holding a third of all
+    changes must not become one window task, so it is computed per (term, hour)
+    block and the blocks are stitched together from a table of one row per block.
+    """
+    reset = F.when(F.col("op").isin("set", "remove"), F.struct(F.col("ts").alias("t"), F.col("update_id").alias("u")))
+    blocked = valid.withColumn("_block", F.floor(F.unix_micros("ts") / F.lit(BLOCK_SECONDS * 1_000_000)).cast("long"))
+    local = Window.partitionBy("term", "_block").orderBy("ts", "update_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    inner = blocked.withColumn("_lreset", F.max(reset).over(local))
+    blocks = blocked.groupBy("term", "_block").agg(F.max(reset).alias("_breset"))
+    earlier = Window.partitionBy("term").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    summary = blocks.select("term", "_block", F.max("_breset").over(earlier).alias("_before"))
+    joined = inner.join(summary, ["term", "_block"])
+    latest = F.coalesce(F.col("_lreset"), F.col("_before"))
+    return joined.select(
+        *valid.columns,
+        F.coalesce(latest["u"], F.lit(-1)).cast("long").alias("seg"),
+        latest["t"].alias("seg_ts"),
+    )
 
 
 def apply_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply a change log to an empty count table; return ``(counts, rejected)``.
 
-    Changes are de-duplicated by id, checked on their own, then hash-partitioned
-    by term and sorted by ``(term, ts, update_id)`` inside each partition.  The
-    per-term fold is inherently sequential (whether a decrement is refused depends
-    on every earlier change of its term), so each partition streams through its
-    sorted rows with constant memory in a vectorized-batch Python helper; terms
-    spread over all partitions.  ``counts`` is ``(term, cnt)``; ``rejected`` is
-    ``(update_id, term, ts, op, amount, reason)``.
+    Changes are de-duplicated by id and checked on their own.  Whether a
+    decrement is refused depends on every earlier change of its term since the
+    last set or remove, so the fold is sequential within such a segment: the
+    changes are hash-partitioned by (term, segment) and sorted by (term, segment,
+    ts, update_id) inside each partition, and each partition streams through its
+    sorted rows with constant memory in an Arrow-batched Python helper.  A term's
+    final count is the end state of its last segment.  ``counts`` is ``(term,
+    cnt)``; ``rejected`` is ``(update_id, term, ts, op, amount, reason)``.
     """
     checked = change_rejections(distinct_changes(changes))
     invalid = checked.where(F.col("reason").isNotNull())
     valid = checked.where(F.col("reason").isNull()).select("term", "ts", "update_id", "op", "amount")
+    segmented = reset_segments(valid)
     n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = valid.repartition(n, "term").sortWithinPartitions("term", "ts", "update_id")
-    folded = ordered.select("term", "update_id", "op", "amount").mapInPandas(_fold_sorted_changes, _STATE_OUT)
-    counts = folded.where(F.col("kind") == "final").select("term", "cnt")
+    ordered = segmented.repartition(n, "term", "seg").sortWithinPartitions("term", "seg", "ts", "update_id")
+    folded = ordered.select("term", "seg", "update_id", "op", "amount").mapInPandas(_fold_sorted_changes, _STATE_OUT)
+    ends = folded.where(F.col("kind") == "final").join(
+        segmented.select("term", "seg", "seg_ts").dropDuplicates(["term", "seg"]), ["term", "seg"]
+    )
+    last = ends.groupBy("term").agg(
+        F.max_by(F.col("cnt"), F.struct("seg_ts", "seg")).alias("cnt")
+    )
+    counts = last.where(F.col("cnt").isNotNull()).select("term", "cnt")
     refused = folded.where(F.col("kind") == "rejected").select("update_id", "reason")
-    state_rejected = refused.join(valid.select("update_id", "term", "ts", "op", "amount"), "update_id")
+    state_rejected = refused.join(valid, "update_id")
     rejected = invalid.select("update_id", "term", "ts", "op", "amount", "reason").unionByName(
         state_rejected.select("update_id", "term", "ts", "op", "amount", "reason")
     )

@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_dir, reliable_checkpoint
+from strata.session import checkpoint_dir, materialize, remove_scratch, scratch_path
 
 ALPHA = 0.15
 
@@ -139,62 +139,62 @@ def run_personalized_pagerank(
     step, missing)`` for every step of every run.  Rank rows carry their run's
     step count, so runs that are already done are set aside by a filter.
 
-    Every step is materialized, because a step reads the previous state more than
-    once and an unmaterialized chain would grow the plan exponentially.  With
-    ``store``, each step is written to ``store/step=NNNN`` (ranks and missing mass
-    together) and a later call resumes after the last complete step, so a stopped
-    run loses at most one step.  Without it each step's state (ranks plus the small
-    missing-mass history) is checkpointed in the session's reliable checkpoint
-    folder.  ``stop_after`` ends the loop early, leaving a stored step to resume.
+    Every step is written once as Parquet (ranks and missing mass together), which
+    ends the lineage there: a step reads the previous state more than once, and an
+    unmaterialized chain would grow the plan with every step.  With ``store`` the
+    steps go to ``store/step=NNNN`` and a later call resumes after the last
+    complete step, so a stopped run loses at most one step.  Without it they go to
+    a fresh folder under the session's shared checkpoint folder.  ``stop_after``
+    ends the loop early, leaving a stored step to resume from.
+
+    The weighted edges are written once, hash-partitioned by source node and kept
+    in memory, so each step shuffles only the rank rows.
     """
     spark = nodes.sparkSession
-    max_steps = sources.agg(F.max("iterations")).first()[0] or 0
+    work = scratch_path(spark, "ppr")
+    vectors = materialize(sources.select(*KEYS), os.path.join(work, "vectors"))
+    max_steps = vectors.agg(F.max("iterations")).first()[0] or 0
     end = min(max_steps, stop_after) if stop_after is not None else max_steps
-    wedges = weighted_edges(nodes).repartition("src").persist()
-    vectors = sources.select(*KEYS)
-    start = 0
-    state = _pack(init_ranks(vectors, KEYS), vectors.limit(0).withColumn("missing", F.lit(0.0)), 0)
-    if store:
-        start = last_stored_step(spark, store, end)
-        if start:
-            state = spark.read.parquet(_step_path(store, start)).withColumn("step", F.lit(start))
+    stored_edges = materialize(weighted_edges(nodes), os.path.join(work, "edges"))
+    wedges = stored_edges.repartition("src").persist()
+    steps = store or os.path.join(work, "steps")
+    start = last_stored_step(spark, steps, end) if store else 0
+    if start:
+        state = spark.read.parquet(_step_path(steps, start))
     else:
-        checkpoint_dir(spark)
+        state = _pack(init_ranks(vectors, KEYS), vectors.limit(0).withColumn("missing", F.lit(0.0)), 0).drop("step")
     for k in range(start + 1, end + 1):
         ranks = state.where(F.col("node").isNotNull()).select(*KEYS, "node", "rank")
         moving = ranks.where(F.col("iterations") >= k)
         frozen = ranks.where(F.col("iterations") < k)
         active = vectors.where(F.col("iterations") >= k)
         new, missing = step(moving, wedges, active, alpha, KEYS)
-        packed = _pack(new.unionByName(frozen), missing, k)
-        if store:
-            packed.drop("step").write.mode("overwrite").parquet(_step_path(store, k))
-            state = spark.read.parquet(_step_path(store, k)).withColumn("step", F.lit(k))
-        else:
-            history = state.where(F.col("node").isNull() & (F.col("step") > 0))
-            state = reliable_checkpoint(packed.unionByName(history))
+        state = materialize(_pack(new.unionByName(frozen), missing, k).drop("step"), _step_path(steps, k))
     wedges.unpersist()
     ranks = state.where(F.col("node").isNotNull()).select("run_id", "source", "node", "rank")
     if end == 0:
         return ranks, vectors.limit(0).select("run_id", "source", F.lit(0).alias("step"), F.lit(0.0).alias("missing"))
-    if store:
-        return ranks, _missing_rows(spark.read.parquet(store).where(F.col("step") <= end))
-    return ranks, _missing_rows(state)
+    return ranks, _missing_rows(spark.read.parquet(steps).where(F.col("step") <= end))
 
 
 def _iterate_to_convergence(first: DataFrame, advance, tol: float, max_iter: int, check_every: int) -> DataFrame:
     """Apply ``advance`` until the summed absolute change of ``(node, rank)`` is
     below ``tol``.
 
-    Each iteration is checkpointed (an iteration reads the previous ranks more
-    than once, so an unmaterialized chain would grow the plan exponentially);
-    every ``check_every`` iterations the change from the previous iteration is
-    measured, one small job.
+    Each iteration is written once to a fresh folder under the shared checkpoint
+    folder (an iteration reads the previous ranks more than once, so an
+    unmaterialized chain would grow the plan); the folder of an iteration is
+    removed once the next two exist.  Every ``check_every`` iterations the change
+    from the previous iteration is measured, one small job.
     """
-    ranks = reliable_checkpoint(first)
+    spark = first.sparkSession
+    work = scratch_path(spark, "iterate")
+    ranks = materialize(first, os.path.join(work, "0"))
     for i in range(1, max_iter + 1):
         previous = ranks
-        ranks = reliable_checkpoint(advance(ranks))
+        ranks = materialize(advance(ranks), os.path.join(work, str(i)))
+        if i >= 2:
+            remove_scratch(spark, os.path.join(work, str(i - 2)))
         if i % check_every and i != max_iter:
             continue
         delta = (

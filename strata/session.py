@@ -63,3 +63,24 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the checkpoint folder for intermediate tables."""
     return os.path.join(checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the table read back.
+
+    The plan is computed once and its lineage ends at the written files, which
+    live in the shared checkpoint folder, so a lost executor costs a re-read
+    rather than a recomputation of every earlier step.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate folder made by this process under the checkpoint folder."""
+    root = checkpoint_dir(spark)
+    if not path.startswith(root.rstrip("/") + "/"):
+        raise ValueError(f"{path} is not under the checkpoint folder {root}")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
