@@ -89,3 +89,31 @@ def offset_block(offset: str = "offset") -> Column:
 def ordinal_block(ordinal: str = "ordinal") -> Column:
     """Block of a 1-based ordinal."""
     return F.floor((F.col(ordinal) - F.lit(1)) / F.lit(ORDINAL_BLOCK_ROWS)).cast("long")
+
+
+# Block width for per-recording sample numbers.
+SAMPLE_BLOCK_ROWS = 1 << 16
+
+
+def sample_block(sample_no: str = "sample_no") -> Column:
+    """Block of a sample number."""
+    return F.floor(F.col(sample_no) / F.lit(SAMPLE_BLOCK_ROWS)).cast("long")
+
+
+def with_neighbor_values(
+    df: DataFrame, group: Sequence[str], order: str, block: Column, columns: Sequence[str], prefix: str, which: str
+) -> DataFrame:
+    """Add the ``columns`` of the previous (``which='prev'``) or next (``'next'``) row
+    of each group in ``order``, named ``prefix + column``; null at the group's edge.
+
+    The neighbour's key comes from the blockwise helpers, and its values arrive by
+    an equi-join on ``(group, order)``, which is unique, so no task ever holds a
+    whole group.
+    """
+    key = f"{prefix}{order}"
+    if which == "prev":
+        keyed = previous_and_rank(df, group, order, block, prev=key, rank="_rank").drop("_rank")
+    else:
+        keyed = next_in_order(df, group, order, block, nxt=key)
+    values = df.select(*group, F.col(order).alias(key), *[F.col(c).alias(f"{prefix}{c}") for c in columns])
+    return keyed.join(values, [*group, key], "left")
