@@ -118,7 +118,8 @@ def _fold_sorted_changes(batches):
         rows["kind"].append(kind)
 
     def frame():
-        return pd.DataFrame(rows).astype({"seg": "int64", "update_id": "Int64", "cnt": "Int64"})
+        # object columns keep None as null; Arrow casts them to the declared types
+        return pd.DataFrame({k: pd.Series(v, dtype=object) for k, v in rows.items()})
 
     for pdf in batches:
         for t, seg, uid, op, a in zip(
@@ -149,7 +150,8 @@ def _fold_sorted_changes(batches):
             rows = {k: [] for k in rows}
     if key is not None:
         emit(key[0], key[1], None, value, None, "final")
-    yield frame()
+    if rows["term"]:
+        yield frame()
 
 
 def reset_segments(valid: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     removed from each line, as CRLF files are read.
     """
     files = (
-        spark.read.option("wholetext", "true").text(paths)
+        spark.read.text(paths, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
     )
     pieces = files.select(
