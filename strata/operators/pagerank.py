@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import checkpoint_dir, materialize, remove_scratch, scratch_path
+from strata.session import materialize, remove_scratch, scratch_path
 
 ALPHA = 0.15
 
@@ -212,6 +212,30 @@ def _link_weights(links: DataFrame) -> DataFrame:
     return links.join(out, "src").select("src", "dst", (1.0 / F.col("outdeg")).alias("w"))
 
 
+def _link_inputs(vertices: DataFrame, links: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
+    """Weighted edges, hash-partitioned by source and kept in memory, and vertices
+    flagged by whether they have out-edges; both written once under ``work``."""
+    wedges = materialize(_link_weights(links), os.path.join(work, "edges")).repartition("src").persist()
+    has_out = links.select(F.col("src").alias("node")).distinct().withColumn("has_out", F.lit(True))
+    flagged = vertices.select("node").join(has_out, "node", "left").select(
+        "node", F.coalesce(F.col("has_out"), F.lit(False)).alias("has_out")
+    )
+    return wedges, materialize(flagged, os.path.join(work, "vertices"))
+
+
+def _spread(ranks: DataFrame, wedges: DataFrame) -> DataFrame:
+    """Rank passed along edges to each target: ``(node, c)``."""
+    moving = ranks.where(F.col("has_out"))
+    return moving.join(wedges, moving["node"] == wedges["src"]).groupBy(F.col("dst").alias("node")).agg(
+        F.sum(F.col("rank") * F.col("w")).alias("c")
+    )
+
+
+def _dangling(ranks: DataFrame) -> DataFrame:
+    """One row: ``d``, the rank held by vertices without out-edges."""
+    return ranks.agg(F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("d"))
+
+
 def global_pagerank(
     vertices: DataFrame,
     links: DataFrame,
@@ -224,38 +248,31 @@ def global_pagerank(
 
     ``r(v) = alpha/N + (1 - alpha) (D/N + sum of r(u)/outdeg(u) over u->v)`` where
     ``D`` is the rank held by vertices without out-edges.  ``links`` are distinct
-    ``(src, dst)``.  Ranks sum to 1, so ``D`` is 1 minus the rank passed along
-    edges, a one-row aggregate of the contributions.  Iterates until the summed
+    ``(src, dst)``.  Each step is one join of the ranks with the cached edges, one
+    aggregate by target and a join back to the vertex table; ``D`` is a one-row
+    aggregate of the previous step's stored table.  Iterates until the summed
     absolute change is below ``tol``.
     """
     spark = vertices.sparkSession
-    checkpoint_dir(spark)
-    n = vertices.count()
-    wedges = _link_weights(links).repartition("src").persist()
-    verts = vertices.select("node").persist()
+    work = scratch_path(spark, "pagerank")
+    wedges, verts = _link_inputs(vertices, links, work)
+    n = verts.count()
 
     def advance(ranks: DataFrame) -> DataFrame:
-        contrib = ranks.join(wedges, ranks["node"] == wedges["src"]).groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("w")).alias("c")
-        )
-        passed = contrib.agg(F.coalesce(F.sum("c"), F.lit(0.0)).alias("passed"))
         return (
-            verts.join(contrib, "node", "left")
-            .crossJoin(F.broadcast(passed))
+            verts.join(_spread(ranks, wedges), "node", "left")
+            .crossJoin(F.broadcast(_dangling(ranks)))
             .select(
                 "node",
-                (
-                    alpha / n
-                    + (1.0 - alpha) * ((F.lit(1.0) - F.col("passed")) / n + F.coalesce(F.col("c"), F.lit(0.0)))
-                ).alias("rank"),
+                "has_out",
+                (alpha / n + (1.0 - alpha) * (F.col("d") / n + F.coalesce(F.col("c"), F.lit(0.0)))).alias("rank"),
             )
         )
 
-    first = verts.select("node", F.lit(1.0 / n).alias("rank"))
+    first = verts.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
     ranks = _iterate_to_convergence(first, advance, tol, max_iter, check_every)
     wedges.unpersist()
-    verts.unpersist()
-    return ranks
+    return ranks.select("node", "rank")
 
 
 def converged_personalized_pagerank(
@@ -270,33 +287,24 @@ def converged_personalized_pagerank(
     """Personalized PageRank from one source vertex, run to convergence: ``(node, rank)``.
 
     ``r(v) = (1 - alpha) sum of r(u)/outdeg(u) + [v = source](alpha + (1 - alpha) D)``
-    with ``D`` the rank held by vertices without out-edges.  Ranks stay sparse.
-    An unknown source raises ``ValueError``.
+    with ``D`` the rank held by vertices without out-edges.  Ranks stay sparse:
+    only vertices with positive rank have rows.  An unknown source raises
+    ``ValueError``.
     """
     spark = vertices.sparkSession
-    checkpoint_dir(spark)
     if vertices.where(F.col("node") == F.lit(source)).limit(1).count() == 0:
         raise ValueError(f"source {source!r} is not a vertex of the graph")
-    wedges = _link_weights(links).repartition("src").persist()
+    work = scratch_path(spark, "ppr-converged")
+    wedges, verts = _link_inputs(vertices, links, work)
+    flags = verts.where(F.col("node") == F.lit(source)).select("has_out")
 
     def advance(ranks: DataFrame) -> DataFrame:
-        mass = ranks.join(wedges, ranks["node"] == wedges["src"]).groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("rank") * F.col("w")).alias("m")
-        )
-        passed = mass.agg(F.coalesce(F.sum("m"), F.lit(0.0)).alias("t"))
-        # rank not passed along edges sits on vertices without out-edges
-        jump = passed.select(
-            F.lit(source).alias("node"), (alpha + (1.0 - alpha) * (F.lit(1.0) - F.col("t"))).alias("rank")
-        )
-        return (
-            mass.select("node", ((1.0 - alpha) * F.col("m")).alias("rank"))
-            .unionByName(jump)
-            .groupBy("node")
-            .agg(F.sum("rank").alias("rank"))
-            .where(F.col("rank") > 0)
-        )
+        mass = _spread(ranks, wedges).select("node", ((1.0 - alpha) * F.col("c")).alias("rank"))
+        jump = _dangling(ranks).select(F.lit(source).alias("node"), (alpha + (1.0 - alpha) * F.col("d")).alias("rank"))
+        summed = mass.unionByName(jump).groupBy("node").agg(F.sum("rank").alias("rank")).where(F.col("rank") > 0)
+        return summed.join(verts, "node").select("node", "has_out", "rank")
 
-    first = spark.range(1).select(F.lit(source).alias("node"), F.lit(1.0).alias("rank"))
+    first = flags.select(F.lit(source).alias("node"), "has_out", F.lit(1.0).alias("rank"))
     ranks = _iterate_to_convergence(first, advance, tol, max_iter, check_every)
     wedges.unpersist()
-    return ranks
+    return ranks.select("node", "rank")

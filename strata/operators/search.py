@@ -214,3 +214,18 @@ def tf_histogram(flat: DataFrame, terms: DataFrame) -> DataFrame:
 def missing_terms(flat: DataFrame, terms: DataFrame) -> DataFrame:
     """Given terms that the index does not hold: ``(term)``."""
     return terms.join(flat.select("term"), "term", "left_anti")
+
+
+def term_lines(flat: DataFrame, term: str) -> DataFrame:
+    """Lines whose postings hold ``term`` exactly as written: ``(path, offset)``."""
+    return flat.where(F.col("term") == F.lit(term)).select("path", "offset")
+
+
+def search_and(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Lines in both result sets."""
+    return left.select("path", "offset").intersect(right.select("path", "offset"))
+
+
+def search_or(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Lines in either result set."""
+    return left.select("path", "offset").union(right.select("path", "offset")).distinct()

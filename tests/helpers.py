@@ -23,7 +23,8 @@ def norm(v, digits=6):
         return (ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts).isoformat()
     if isinstance(v, float):
         if math.isnan(v):
-            return "nan"
+            # DuckDB hands SQL NULL doubles to pandas as NaN, so both read as missing
+            return None
         return round(v, digits) + 0.0
     if hasattr(v, "tolist"):
         v = v.tolist()

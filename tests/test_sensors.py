@@ -132,3 +132,22 @@ def test_summary_gate_split_report(spark, recordings, workdir):
     assert set(sections) == {"result", "failure", "parameter"}
     params = {e.name: e.value for e in sections["parameter"].entries}
     assert params == {"tilt_ok": "5.0", "drift_warn": "15.0", "yaw_floor": "25.0"}
+
+
+def test_read_recordings_from_csv(spark, workdir):
+    from strata.sources.recordings import read_recordings
+
+    import os
+
+    header = ["time"] + [c for c in MEASUREMENTS if not c.startswith("rv")]
+    for name, cols in (("a_s1_p_0", header + ["rv_w", "rv_x", "rv_y", "rv_z"]), ("a_s1_p_1", header)):
+        os.makedirs(f"{workdir}/{name}/processed")
+        with open(f"{workdir}/{name}/processed/data.csv", "w") as f:
+            f.write(",".join(cols) + "\n")
+            for i in range(3):
+                f.write(",".join(str(i * 5_000_000 if c == "time" else 0.5) for c in cols) + "\n")
+    samples = read_recordings(spark, workdir)
+    assert samples.count() == 6
+    row = samples.where("sequence = 'a_s1_p_0' AND sample_no = 2").first()
+    assert row.time == 10_000_000 and row.rv_w == 0.5
+    assert samples.where("sequence = 'a_s1_p_1'").where(F.col("rv_w").isNotNull()).count() == 0

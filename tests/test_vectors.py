@@ -27,3 +27,23 @@ def test_top_entries_ties_to_smaller_key(spark):
     df = spark.createDataFrame([("a", "m", 2.0), ("a", "b", 2.0), ("a", "z", 1.0)], SCHEMA)
     top = vectors.vector_top_entries(df, ["vec"], 2).orderBy("position")
     assert [r.key for r in top.collect()] == ["b", "m"]
+
+
+def test_keyed_lists(spark):
+    from strata.operators import keyed
+
+    schema = "key string, pos long, member long"
+    left = spark.createDataFrame([("k", i, m) for i, m in enumerate([1, 1, 2])], schema)
+    right = spark.createDataFrame([("k", i, m) for i, m in enumerate([1, 2, 3, 4])], schema)
+    common = sorted(r.member for r in keyed.keyed_intersection(left, right).collect())
+    assert common == [1, 1, 2]
+    merged = [r.member for r in keyed.keyed_merge(left, right).orderBy("pos").collect()]
+    assert merged == [1, 1, 1, 2, 2, 3, 4]
+    distinct = [r.member for r in keyed.keyed_merge(left, right, distinct=True).orderBy("pos").collect()]
+    assert distinct == [1, 2, 3, 4]
+    sliced = [r.member for r in keyed.keyed_slice(right, start=1, end=2).orderBy("pos").collect()]
+    assert sliced == [2, 3]
+    tail = sorted(r.member for r in keyed.keyed_slice(right, last_n=2).collect())
+    assert tail == [3, 4]
+    appended = [r.member for r in keyed.keyed_append_unique(left, right).orderBy("pos").collect()]
+    assert appended == [1, 1, 2, 3, 4]
