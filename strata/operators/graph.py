@@ -100,10 +100,11 @@ def graph_integrity(parsed: DataFrame) -> DataFrame:
     valid = valid_records(parsed)
     declared = valid.select("node").distinct()
     targets = valid.select(F.explode("neighbors").alias("node"))
+    # count per target first: hub targets collapse to one row each before the anti-join
     undeclared = (
-        targets.join(declared, "node", "left_anti")
-        .groupBy("node")
+        targets.groupBy("node")
         .agg(F.count(F.lit(1)).alias("n"))
+        .join(declared, "node", "left_anti")
         .select("node", F.lit("undeclared_target").alias("problem"), "n")
     )
     duplicated = (

@@ -125,6 +125,53 @@ def _missing_rows(state: DataFrame) -> DataFrame:
     )
 
 
+def step_edges(nodes: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Edges of the fused step: ``(src, dst, w, to_source)``.
+
+    Real edges carry ``(1 - alpha) * count / outdeg`` to declared targets.  Each
+    node also has one virtual edge (``to_source`` true) carrying ``alpha + (1 -
+    alpha) * loss`` to the source of whichever vector is being moved, where
+    ``loss`` is the share of its out-entries that reach no declared node (1 for a
+    node without out-edges).  While a vector sums to 1, its lost mass ``1 - sum of
+    m`` equals the sum of ``r(u) * loss(u)``, so one join and one aggregate make a
+    whole step.
+    """
+    declared_w = weighted_edges(nodes)
+    kept = declared_w.groupBy("src").agg(F.sum("w").alias("_kept"))
+    real = declared_w.select("src", "dst", ((1.0 - alpha) * F.col("w")).alias("w"), F.lit(False).alias("to_source"))
+    virtual = nodes.select(F.col("node").alias("src")).join(kept, "src", "left").select(
+        "src",
+        F.lit(None).cast("long").alias("dst"),
+        (alpha + (1.0 - alpha) * (F.lit(1.0) - F.coalesce(F.col("_kept"), F.lit(0.0)))).alias("w"),
+        F.lit(True).alias("to_source"),
+    )
+    return real.unionByName(virtual)
+
+
+def node_losses(nodes: DataFrame) -> DataFrame:
+    """``(node, loss)``: the share of a node's rank that no declared node receives."""
+    kept = weighted_edges(nodes).groupBy("src").agg(F.sum("w").alias("_kept"))
+    return nodes.select("node").join(kept, nodes["node"] == kept["src"], "left").select(
+        "node", F.greatest(F.lit(0.0), F.lit(1.0) - F.coalesce(F.col("_kept"), F.lit(0.0))).alias("loss")
+    )
+
+
+def fused_step(
+    ranks: DataFrame, sedges: DataFrame, losses: DataFrame, keys: Sequence[str] = ("run_id", "source")
+) -> tuple[DataFrame, DataFrame]:
+    """One step for every vector: ``(new ranks, missing)``, equal to :func:`step`."""
+    sent = ranks.join(sedges, ranks["node"] == sedges["src"]).select(
+        *keys,
+        F.when(F.col("to_source"), F.col("source")).otherwise(F.col("dst")).alias("node"),
+        (F.col("rank") * F.col("w")).alias("m"),
+    )
+    new = sent.groupBy(*keys, "node").agg(F.sum("m").alias("rank")).where(F.col("rank") > 0)
+    lost = ranks.join(losses, "node").groupBy(*keys).agg(
+        F.greatest(F.lit(0.0), F.sum(F.col("rank") * F.col("loss"))).alias("missing")
+    )
+    return new, lost
+
+
 def run_personalized_pagerank(
     nodes: DataFrame,
     sources: DataFrame,
@@ -147,16 +194,19 @@ def run_personalized_pagerank(
     a fresh folder under the session's shared checkpoint folder.  ``stop_after``
     ends the loop early, leaving a stored step to resume from.
 
-    The weighted edges are written once, hash-partitioned by source node and kept
-    in memory, so each step shuffles only the rank rows.
+    A step is :func:`fused_step`: one join of the ranks with the step edges
+    (written once, hash-partitioned by source node and kept in memory, so each
+    step shuffles only the rank rows) and one aggregate, plus the lost mass as a
+    small aggregate of the previous state.
     """
     spark = nodes.sparkSession
     work = scratch_path(spark, "ppr")
     vectors = materialize(sources.select(*KEYS), os.path.join(work, "vectors"))
     max_steps = vectors.agg(F.max("iterations")).first()[0] or 0
     end = min(max_steps, stop_after) if stop_after is not None else max_steps
-    stored_edges = materialize(weighted_edges(nodes), os.path.join(work, "edges"))
-    wedges = stored_edges.repartition("src").persist()
+    stored_edges = materialize(step_edges(nodes, alpha), os.path.join(work, "edges"))
+    sedges = stored_edges.repartition("src").persist()
+    losses = materialize(node_losses(nodes), os.path.join(work, "losses"))
     steps = store or os.path.join(work, "steps")
     start = last_stored_step(spark, steps, end) if store else 0
     if start:
@@ -167,10 +217,9 @@ def run_personalized_pagerank(
         ranks = state.where(F.col("node").isNotNull()).select(*KEYS, "node", "rank")
         moving = ranks.where(F.col("iterations") >= k)
         frozen = ranks.where(F.col("iterations") < k)
-        active = vectors.where(F.col("iterations") >= k)
-        new, missing = step(moving, wedges, active, alpha, KEYS)
+        new, missing = fused_step(moving, sedges, losses, KEYS)
         state = materialize(_pack(new.unionByName(frozen), missing, k).drop("step"), _step_path(steps, k))
-    wedges.unpersist()
+    sedges.unpersist()
     ranks = state.where(F.col("node").isNotNull()).select("run_id", "source", "node", "rank")
     if end == 0:
         return ranks, vectors.limit(0).select("run_id", "source", F.lit(0).alias("step"), F.lit(0.0).alias("missing"))

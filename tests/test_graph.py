@@ -91,3 +91,20 @@ def test_link_graph_ranks_sum_to_one(spark, workdir):
     assert (count.n_components, count.largest, count.n_vertices) == (3, 3, 8)
     with pytest.raises(ValueError):
         graph_jobs.sequential_ppr(spark, workdir, source="zz")
+
+
+def test_fused_step_equals_decomposed_step(spark, sf001):
+    from strata.operators import pagerank
+
+    nodes, _, sources = graph_jobs._run_inputs(spark, sf001)
+    vectors = sources.select("run_id", "source")
+    start = pagerank.init_ranks(vectors)
+    plain, plain_missing = pagerank.step(start, pagerank.weighted_edges(nodes), vectors)
+    fused, fused_missing = pagerank.fused_step(start, pagerank.step_edges(nodes), pagerank.node_losses(nodes))
+    key = lambda r: (r[0], r[1], r[2])
+    a = {key(r): r.rank for r in plain.collect()}
+    b = {key(r): r.rank for r in fused.collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-12 for k in a)
+    ma = {(r.run_id, r.source): r.missing for r in plain_missing.collect()}
+    mb = {(r.run_id, r.source): r.missing for r in fused_missing.collect()}
+    assert ma.keys() == mb.keys() and all(abs(ma[k] - mb[k]) < 1e-12 for k in ma)

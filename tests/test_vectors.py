@@ -47,3 +47,19 @@ def test_keyed_lists(spark):
     assert tail == [3, 4]
     appended = [r.member for r in keyed.keyed_append_unique(left, right).orderBy("pos").collect()]
     assert appended == [1, 1, 2, 3, 4]
+
+
+def test_exact_percentiles_match_numpy(spark):
+    import numpy as np
+
+    from strata.operators.quantiles import exact_percentiles
+
+    rng = np.random.default_rng(3)
+    # made-up values: tiny groups, ties, and one group large enough to use the sketch bracket
+    groups = {"one": rng.normal(size=1), "two": rng.normal(size=2), "ties": np.round(rng.normal(size=999) * 3),
+              "big": rng.normal(size=250_000)}
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r.g: (r.p50, r.p90) for r in exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"]).collect()}
+    for g, vals in groups.items():
+        assert np.allclose(got[g], np.percentile(vals, [50, 90]), rtol=0, atol=1e-12)
