@@ -226,3 +226,37 @@ def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     packed = F.max_by(F.struct(*[F.col(c) for c in others]), order_struct)
     return df.groupBy(key).agg(packed.alias("_r")).select(key, *[F.col(f"_r.{c}").alias(c) for c in others])
 
+
+
+def conditional_frequency(df: DataFrame, cond: str, event: str, weight: str | None = None) -> DataFrame:
+    """Count (or summed weight) per (condition, event): ``(cond, event, cnt)``.
+
+    An absent cell reads as 0 and has no row.
+    """
+    amount = F.col(weight) if weight else F.lit(1)
+    return df.groupBy(cond, event).agg(F.sum(amount).cast("long").alias("cnt"))
+
+
+# The four listing orders of a frequency table; count ties go to the smaller event.
+FREQUENCY_ORDERS = {
+    "event_asc": lambda e, c: [F.col(e).asc()],
+    "event_desc": lambda e, c: [F.col(e).desc()],
+    "count_asc": lambda e, c: [F.col(c).asc(), F.col(e).asc()],
+    "count_desc": lambda e, c: [F.col(c).desc(), F.col(e).asc()],
+}
+
+
+def frequency_listing(freq: DataFrame, order: str = "count_desc", n: int | None = None,
+                      event: str = "event", count: str = "cnt") -> DataFrame:
+    """Events in one of four orders with their position, the first ``n`` or all.
+
+    With ``n`` the listing is a distributed top-n; without it a global sort.
+    """
+    keys = FREQUENCY_ORDERS[order](event, count)
+    if n is not None:
+        from strata.operators.ranking import top_k
+
+        return top_k(freq, keys, n)
+    from pyspark.sql import Window
+
+    return freq.withColumn("position", F.row_number().over(Window.orderBy(*keys)).cast("int"))

@@ -102,3 +102,23 @@ def file_token_counts(lines: DataFrame) -> DataFrame:
     """Number of kept tokens in every file: ``(path, score)``."""
     sizes = lines.select("path", F.size(term_array(F.col("line"))).alias("n"))
     return sizes.groupBy("path").agg(F.sum("n").cast("long").alias("score"))
+
+
+def tokens(lines: DataFrame, mode: str = "trim") -> DataFrame:
+    """Positioned tokens ``(path, offset, pos, term)`` under one of three rules.
+
+    ``trim``: the shared tokenizer; ``alpha``: only its terms made of a-z, numbered
+    after the others are dropped; ``raw``: white-space pieces as written (case and
+    punctuation kept), empty pieces dropped.
+    """
+    if mode == "trim":
+        arr = term_array(F.col("line"))
+    elif mode == "alpha":
+        arr = F.filter(term_array(F.col("line")), is_letters_only)
+    elif mode == "raw":
+        arr = F.filter(F.split(F.coalesce(F.col("line"), F.lit("")), r"[ \t\n\r\f]+"), lambda t: t != F.lit(""))
+    else:
+        raise ValueError(f"unknown token mode {mode!r}")
+    return lines.select("path", "offset", F.posexplode(arr).alias("pos", "term")).select(
+        "path", "offset", F.col("pos").cast("long").alias("pos"), "term"
+    )

@@ -227,6 +227,23 @@ def imu_align_frames(spark: SparkSession, tables_dir: str, tilt_gate: float = 20
     return sensors.apply_rotation(features, rotation, tilt, tilt_gate)
 
 
+def imu_smoothed_alignment(
+    spark: SparkSession, tables_dir: str, tilt_gate: float = 20.0, half_width: int = sensors.SMOOTHING_HALF_WIDTH
+) -> DataFrame:
+    """Frame alignment with the rotation fitted to smoothed, time-differentiated positions.
+
+    Positions are smoothed by a centred moving average of ``2 * half_width + 1``
+    samples and differentiated twice with the recorded timestamps; the rotation
+    mapping measured global acceleration onto that acceleration plus gravity is
+    applied to recordings tilted beyond ``tilt_gate``.  Output as
+    :func:`imu_align_frames`: ``(sequence, sample_no, g_*, a_*, aligned)``.
+    """
+    s = samples(spark, tables_dir)
+    features = sensors.global_frame(s)
+    rotation = sensors.fit_rotation(sensors.smoothed_targets(s, features, half_width), features)
+    return sensors.apply_rotation(features, rotation, sensors.gravity_tilt(features), tilt_gate)
+
+
 def grouped_split(spark: SparkSession, tables_dir: str, val_ratio: float = 0.12, seed: int = 42) -> DataFrame:
     """Hold out whole recordings for validation within groups, reproducibly by seed.
 

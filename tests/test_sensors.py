@@ -113,6 +113,27 @@ def test_alignment_removes_tilt(spark, recordings):
     assert mean_z == pytest.approx(9.81, abs=0.05)
 
 
+def test_smoothed_alignment_removes_tilt(spark, recordings):
+    aligned = sensor_jobs.imu_smoothed_alignment(spark, recordings)
+    mean_z = aligned.where("sequence = 'env_s01_phoneA_2'").agg({"a_z": "avg"}).first()[0]
+    assert mean_z == pytest.approx(9.81, abs=0.05)
+    flags = {r.sequence: r.aligned for r in aligned.select("sequence", "aligned").distinct().collect()}
+    assert not flags["env_s01_phoneA_0"]
+
+
+def test_smoothing_crosses_block_edges(spark):
+    from strata.operators import sensors
+
+    n = (1 << 16) + 50
+    # made-up recording: a straight line, whose moving average is the line itself
+    rows = [("r", i, i * 5_000_000, float(i), 0.0, 0.0) for i in range(n)]
+    df = spark.createDataFrame(rows, "sequence string, sample_no long, time long, pos_x double, pos_y double, pos_z double")
+    feats = df.select("sequence", "sample_no")
+    t = sensors.smoothed_targets(df, feats, half_width=3)
+    near_edge = t.where("sample_no between 65530 and 65540").collect()
+    assert len(near_edge) == 11 and all(abs(r.t_x) < 1e-6 and abs(r.t_z - 9.81) < 1e-9 for r in near_edge)
+
+
 def test_summary_gate_split_report(spark, recordings, workdir):
     summary = sensor_jobs.imu_verdict_summary(spark, recordings).collect()
     assert {r.verdict for r in summary} == {want for _, want in CASES.values()}

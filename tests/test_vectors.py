@@ -63,3 +63,28 @@ def test_exact_percentiles_match_numpy(spark):
     got = {r.g: (r.p50, r.p90) for r in exact_percentiles(df, ["g"], "v", [0.5, 0.9], ["p50", "p90"]).collect()}
     for g, vals in groups.items():
         assert np.allclose(got[g], np.percentile(vals, [50, 90]), rtol=0, atol=1e-12)
+
+
+def test_frequency_orders_and_conditional(spark):
+    from strata.operators import frequency
+
+    freq = spark.createDataFrame([("a", 2), ("b", 2), ("c", 1)], "event string, cnt long")
+    order = lambda o: [r.event for r in frequency.frequency_listing(freq, o, 3).orderBy("position").collect()]
+    assert order("count_desc") == ["a", "b", "c"]
+    assert order("count_asc") == ["c", "a", "b"]
+    assert order("event_desc") == ["c", "b", "a"]
+    rel = {r.event: r.freq for r in frequency.relative_frequency(freq, "event", "cnt").collect()}
+    assert rel == {"a": 0.4, "b": 0.4, "c": 0.2}
+    events = spark.createDataFrame([("u", "x"), ("u", "x"), ("v", "x")], "c string, e string")
+    cells = {(r.c, r.e): r.cnt for r in frequency.conditional_frequency(events, "c", "e").collect()}
+    assert cells == {("u", "x"): 2, ("v", "x"): 1}
+
+
+def test_token_modes(spark):
+    from strata.operators.text import tokens
+
+    lines = spark.createDataFrame([("f", 0, "The cat's  2nd (hat)")], "path string, offset long, line string")
+    got = lambda m: [r.term for r in tokens(lines, m).orderBy("pos").collect()]
+    assert got("trim") == ["the", "cat's", "nd", "hat"]
+    assert got("alpha") == ["the", "nd", "hat"]
+    assert got("raw") == ["The", "cat's", "2nd", "(hat)"]
