@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import association, text
 from strata.operators.ranking import top_k, top_k_per_group, top_scored
-from strata.session import read_table
+from strata.session import read_table, scratch_path
 from strata.sources.corpus import distinct_lines
 from strata.sources.sinks import map_text, pair_text, write_kv_text, write_records
 
@@ -226,10 +226,21 @@ GROUP BY ALL"""
 
 
 def pmi_from_corpus(spark: SparkSession, tables_dir: str, min_count: int = 10, term_counts: DataFrame | None = None):
-    """The pairs-PMI table and the term counts it used."""
+    """The pairs-PMI table and the term counts it used.
+
+    The token arrays of the distinct lines are written once (under the session's
+    checkpoint folder) and feed both the token counts and the line sets.
+    """
     lines = corpus(spark, tables_dir)
-    counts = term_counts if term_counts is not None else text.word_count(lines)
-    pairs = association.line_pair_counts(lines, min_count=min_count)
+    work = scratch_path(spark, "pairs-pmi")
+    terms = association.line_term_table(lines, os.path.join(work, "terms"))
+    counts = (
+        term_counts
+        if term_counts is not None
+        else terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("cnt"))
+    )
+    sets = terms.select("path", "offset", F.array_distinct("terms").alias("terms"))
+    pairs = association.id_line_pair_counts(sets, min_count, work)
     return association.pmi_pairs(pairs, counts, min_count), counts
 
 
