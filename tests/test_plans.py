@@ -1,6 +1,8 @@
 """Plan shapes: work stays in the JVM, groups are never gathered into one partition,
 and index lookups prune folders and push their filters into the scan."""
 
+import re
+
 import pytest
 
 from strata.operators import search
@@ -26,11 +28,34 @@ JVM_ONLY = [
 ]
 
 
+def unpartitioned_windows(plan):
+    """Window operators without a partition list: they gather their input in one task.
+
+    A plan line reads ``Window [exprs], [partition], [order]``, or ``Window [exprs],
+    [order]`` when there is no partition list; count the top-level bracket groups.
+    """
+    found = []
+    for line in plan.splitlines():
+        at = line.find("Window [")
+        if at < 0:
+            continue
+        depth, groups = 0, 0
+        for ch in line[at + len("Window "):]:
+            if ch == "[":
+                depth += 1
+                groups += depth == 1
+            elif ch == "]":
+                depth -= 1
+        if groups < 3:
+            found.append(line.strip())
+    return found
+
+
 @pytest.mark.parametrize("job", JVM_ONLY, ids=[j.__name__ for j in JVM_ONLY])
-def test_no_python_and_no_single_partition(spark, sf001, job):
+def test_no_python_and_no_unpartitioned_window(spark, sf001, job):
     plan = plan_of(job(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
-    assert "SinglePartition" not in plan
+    assert unpartitioned_windows(plan) == []
 
 
 def test_index_lookup_prunes_and_pushes(spark, sf001, workdir):
@@ -39,9 +64,18 @@ def test_index_lookup_prunes_and_pushes(spark, sf001, workdir):
     search.write_index(flat, path, buckets=8)
     found = search.read_index_terms(spark, path, ["the", "of"], buckets=8)
     plan = plan_of(found)
-    assert "PartitionFilters: [isnotnull(bucket" in plan and "bucket#" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ IN \(", plan)
     assert "PushedFilters:" in plan and "In(term" in plan
     want = flat.where("term in ('the', 'of')")
     assert sorted(map(tuple, found.select("term", "path", "offset", "tf").collect())) == sorted(
         map(tuple, want.collect())
     )
+
+
+def test_window_check_sees_an_unpartitioned_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(10).withColumn("g", F.col("id") % 2)
+    assert unpartitioned_windows(plan_of(df.withColumn("r", F.row_number().over(Window.orderBy("id")))))
+    assert not unpartitioned_windows(plan_of(df.withColumn("r", F.row_number().over(Window.partitionBy("g").orderBy("id")))))
