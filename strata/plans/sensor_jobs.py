@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import sensors
-from strata.session import read_table
+from strata.session import materialize, read_table, scratch_path
 
 PARAMETERS = {"tilt_ok": 5.0, "drift_warn": 15.0, "yaw_floor": 25.0}
 
@@ -107,8 +107,12 @@ def imu_residual_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metrics(s: DataFrame) -> DataFrame:
-    """Every per-recording metric the verdict needs, one row per recording."""
-    features = sensors.global_frame(s)
+    """Every per-recording metric the verdict needs, one row per recording.
+
+    The rotated features feed three metrics, so they are written once under the
+    session's checkpoint folder and read back instead of being recomputed.
+    """
+    features = materialize(sensors.global_frame(s), os.path.join(scratch_path(s.sparkSession, "frame-check"), "features"))
     health = sensors.sampling_health(s, features)
     tilt = sensors.gravity_tilt(features).select("sequence", "tilt_deg")
     vertical = sensors.vertical_axis(s).select("sequence", "vertical")

@@ -136,3 +136,11 @@ def test_text_file_offsets(spark, workdir):
         f.write("é a\r\nb\n\nc".encode("utf-8"))
     rows = [(r.offset, r.line) for r in text_lines(spark, path).orderBy("offset").collect()]
     assert rows == [(0, "é a"), (6, "b"), (8, ""), (9, "c")]
+
+
+def test_retrieval_from_stored_index_equals_direct(spark, sf001, workdir):
+    index = f"{workdir}/index"
+    search_jobs.build_inverted_index_job(spark, sf001, output=index, buckets=16)
+    stored = search_jobs.boolean_retrieval_job(spark, sf001, index=index, buckets=16)
+    direct = search_jobs.boolean_retrieval_job(spark, sf001)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
