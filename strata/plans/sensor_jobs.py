@@ -281,3 +281,93 @@ def grouped_split(spark: SparkSession, tables_dir: str, val_ratio: float = 0.12,
     return keyed.join(chosen, "sequence", "left").select(
         "sequence", "group_name", F.when(F.col("val"), "val").otherwise("train").alias("split")
     )
+
+
+def _qmul_sql(a: str, b: str, conj_b: bool = False) -> list[str]:
+    """SQL for the Hamilton product of quaternions with column prefixes ``a`` and ``b``."""
+    s = "-" if conj_b else ""
+    aw, ax, ay, az = (f"{a}_{c}" for c in "wxyz")
+    bw, bx, by, bz = (f"{b}_w", f"({s}{b}_x)", f"({s}{b}_y)", f"({s}{b}_z)")
+    return [
+        f"{aw}*{bw} - {ax}*({bx}) - {ay}*({by}) - {az}*({bz})",
+        f"{aw}*({bx}) + {ax}*{bw} + {ay}*({bz}) - {az}*({by})",
+        f"{aw}*({by}) - {ax}*({bz}) + {ay}*{bw} + {az}*({bx})",
+        f"{aw}*({bz}) + {ax}*({by}) - {ay}*({bx}) + {az}*{bw}",
+    ]
+
+
+def _quat_cols(exprs: list[str], prefix: str) -> str:
+    return ", ".join(f"{e} AS {prefix}_{c}" for e, c in zip(exprs, "wxyz"))
+
+
+def _rotate_sql(v: str, out: str) -> str:
+    """Vector part of q * (0, v) * conj(q) for the quaternion columns ``q_*``."""
+    t = [f"-(q_x*{v}_x + q_y*{v}_y + q_z*{v}_z)",
+         f"(q_w*{v}_x + q_y*{v}_z - q_z*{v}_y)",
+         f"(q_w*{v}_y - q_x*{v}_z + q_z*{v}_x)",
+         f"(q_w*{v}_z + q_x*{v}_y - q_y*{v}_x)"]
+    tw, tx, ty, tz = (f"({e})" for e in t)
+    return ", ".join([
+        f"-{tw}*q_x + {tx}*q_w - {ty}*q_z + {tz}*q_y AS {out}_x",
+        f"-{tw}*q_y + {tx}*q_z + {ty}*q_w - {tz}*q_x AS {out}_y",
+        f"-{tw}*q_z - {tx}*q_y + {ty}*q_x + {tz}*q_w AS {out}_z",
+    ])
+
+
+_MEASURED = ", ".join(f"count({c}) > 0" for c in sensors.MEASUREMENTS).replace(", ", " AND ")
+
+# Samples of complete recordings with their rotor and per-sample attitude q = rotor * rv.
+ORIENTED_SQL = f"""ok AS (SELECT sequence FROM imu_samples GROUP BY sequence HAVING {_MEASURED}),
+s AS (SELECT * FROM imu_samples WHERE sequence IN (SELECT sequence FROM ok)),
+first AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY sequence ORDER BY sample_no) = 1),
+rot AS (SELECT sequence, {_quat_cols(_qmul_sql("ori", "rv", conj_b=True), "rotor")} FROM first),
+q AS (SELECT s.*, {_quat_cols(_qmul_sql("rotor", "rv"), "q")} FROM s JOIN rot USING (sequence)),
+gf AS (SELECT sequence, sample_no, {_rotate_sql("gyro", "g")}, {_rotate_sql("acce", "a")} FROM q)"""
+
+IMU_GLOBAL_FRAME_SQL = f"WITH {ORIENTED_SQL} SELECT sequence, sample_no, g_x, g_y, g_z, a_x, a_y, a_z FROM gf"
+
+IMU_GRAVITY_TILT_SQL = f"""WITH {ORIENTED_SQL},
+m AS (
+  SELECT sequence,
+         CASE WHEN count(*) FILTER (WHERE a_x IS NULL OR a_y IS NULL OR a_z IS NULL) > 0 THEN 'NaN'::DOUBLE ELSE avg(a_x) END AS mx,
+         CASE WHEN count(*) FILTER (WHERE a_x IS NULL OR a_y IS NULL OR a_z IS NULL) > 0 THEN 'NaN'::DOUBLE ELSE avg(a_y) END AS my,
+         CASE WHEN count(*) FILTER (WHERE a_x IS NULL OR a_y IS NULL OR a_z IS NULL) > 0 THEN 'NaN'::DOUBLE ELSE avg(a_z) END AS mz
+  FROM gf GROUP BY sequence
+),
+u AS (
+  SELECT sequence, mx / nullif(sqrt(mx*mx + my*my + mz*mz), 0) AS u_x, my / nullif(sqrt(mx*mx + my*my + mz*mz), 0) AS u_y,
+         mz / nullif(sqrt(mx*mx + my*my + mz*mz), 0) AS u_z
+  FROM m
+)
+SELECT sequence, u_x, u_y, u_z,
+       degrees(acos(CASE WHEN isnan(u_z) THEN u_z ELSE least(greatest(u_z, -1.0), 1.0) END)) AS tilt_deg
+FROM u"""
+
+IMU_DRIFT_SQL = f"""WITH {ORIENTED_SQL},
+d AS (SELECT sequence, {_qmul_sql("q", "ori", conj_b=True)[0]} AS d_w FROM q),
+a AS (
+  SELECT sequence, degrees(2 * acos(CASE WHEN isnan(abs(d_w)) THEN abs(d_w) ELSE least(greatest(abs(d_w), 0.0), 1.0) END)) AS angle
+  FROM d
+)
+SELECT sequence,
+       CASE WHEN count(*) FILTER (WHERE angle IS NULL OR isnan(angle)) > 0 THEN 'NaN'::DOUBLE
+            ELSE quantile_cont(angle, 0.5) END AS drift_p50_deg,
+       CASE WHEN count(*) FILTER (WHERE angle IS NULL OR isnan(angle)) > 0 THEN 'NaN'::DOUBLE
+            ELSE quantile_cont(angle, 0.9) END AS drift_p90_deg
+FROM a GROUP BY sequence"""
+
+_BROKEN = " + ".join(f"(({c} IS NULL) OR NOT isfinite({c}))::BIGINT" for c in sensors.FEATURES)
+
+IMU_SAMPLING_HEALTH_SQL = f"""WITH {ORIENTED_SQL},
+t AS (
+  SELECT sequence, sample_no, time,
+         (time - lag(time) OVER (PARTITION BY sequence ORDER BY sample_no)) / 1e9 AS dt
+  FROM s
+),
+h AS (
+  SELECT sequence, count(*) AS n_samples, (arg_max(time, sample_no) - arg_min(time, sample_no)) / 1e9 AS duration_s,
+         1.0 / nullif(quantile_cont(dt, 0.5), 0) AS rate_hz, count(*) FILTER (WHERE dt <= 0) AS n_bad_dt
+  FROM t GROUP BY sequence
+),
+nf AS (SELECT sequence, sum({_BROKEN})::BIGINT AS non_finite FROM gf GROUP BY sequence)
+SELECT sequence, n_samples, duration_s, rate_hz, non_finite, n_bad_dt FROM h JOIN nf USING (sequence)"""
