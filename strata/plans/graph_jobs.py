@@ -270,14 +270,22 @@ def link_graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFra
     return graph.link_vertices(links), links
 
 
-def sequential_pagerank(spark: SparkSession, tables_dir: str, tol: float = 1e-12) -> DataFrame:
+def sequential_pagerank(spark: SparkSession, tables_dir: str, tol: float = 1e-12, output: str | None = None) -> DataFrame:
     """Global PageRank of the link graph: ``(node, rank, log_rank)``.
 
-    The component count that goes with it is :func:`link_component_count`.
+    With ``output``, the ranks are written as ``rank<TAB>node`` lines by descending
+    log rank under ``output/ranks`` and the weak component summary (number of
+    components, largest, vertices) under ``output/components``.
     """
     vertices, links = link_graph(spark, tables_dir)
-    ranks = pagerank.global_pagerank(vertices, links, tol=tol)
-    return ranks.select("node", "rank", F.ln("rank").alias("log_rank"))
+    ranks = pagerank.global_pagerank(vertices, links, tol=tol).select("node", "rank", F.ln("rank").alias("log_rank"))
+    if output:
+        ranks.orderBy(F.desc("log_rank"), "node").select(
+            F.concat_ws("\t", F.format_string("%.5f", "log_rank"), "node").alias("value")
+        ).write.mode("overwrite").text(os.path.join(output, "ranks"))
+        summary = components.component_summary(components.weak_components(vertices, links))
+        write_records(summary, os.path.join(output, "components"))
+    return ranks
 
 
 def sequential_ppr(spark: SparkSession, tables_dir: str, source: str = "h1", tol: float = 1e-12) -> DataFrame:

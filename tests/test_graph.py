@@ -91,6 +91,10 @@ def test_link_graph_ranks_sum_to_one(spark, workdir):
     assert (count.n_components, count.largest, count.n_vertices) == (3, 3, 8)
     with pytest.raises(ValueError):
         graph_jobs.sequential_ppr(spark, workdir, source="zz")
+    graph_jobs.sequential_pagerank(spark, workdir, output=f"{workdir}/out")
+    summary = spark.read.parquet(f"{workdir}/out/components").first()
+    assert summary.n_components == 3
+    assert spark.read.text(f"{workdir}/out/ranks").count() == 8
 
 
 def test_fused_step_equals_decomposed_step(spark, sf001):
