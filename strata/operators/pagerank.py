@@ -18,6 +18,7 @@ not grow with the number of steps.
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Sequence
 
@@ -227,32 +228,41 @@ def run_personalized_pagerank(
 
 
 def _iterate_to_convergence(first: DataFrame, advance, tol: float, max_iter: int, check_every: int) -> DataFrame:
-    """Apply ``advance`` until the summed absolute change of ``(node, rank)`` is
-    below ``tol``.
+    """Apply ``advance`` until the summed absolute change of ``(node, rank)`` between
+    two successive iterations is below ``tol``.
 
     Each iteration is written once to a fresh folder under the shared checkpoint
     folder (an iteration reads the previous ranks more than once, so an
     unmaterialized chain would grow the plan); the folder of an iteration is
-    removed once the next two exist.  Every ``check_every`` iterations the change
-    from the previous iteration is measured, one small job.
+    removed once the next two exist.  Measuring the change is a job of its own, so
+    it is not done every iteration: the change shrinks geometrically, and after
+    two measurements the next one is scheduled where the observed rate predicts
+    the change to fall below ``tol`` (at most 50 iterations ahead, at least one).
     """
     spark = first.sparkSession
     work = scratch_path(spark, "iterate")
     ranks = materialize(first, os.path.join(work, "0"))
+    next_check, last = check_every, None
     for i in range(1, max_iter + 1):
         previous = ranks
         ranks = materialize(advance(ranks), os.path.join(work, str(i)))
         if i >= 2:
             remove_scratch(spark, os.path.join(work, str(i - 2)))
-        if i % check_every and i != max_iter:
+        if i < next_check and i != max_iter:
             continue
         delta = (
             ranks.join(previous.withColumnRenamed("rank", "old"), "node", "full")
             .agg(F.sum(F.abs(F.coalesce(F.col("rank"), F.lit(0.0)) - F.coalesce(F.col("old"), F.lit(0.0)))))
             .first()[0]
         )
-        if delta is not None and delta < tol:
+        if delta is None or delta < tol:
             break
+        step = check_every
+        if last is not None and 0 < delta < last[1]:
+            rate = (delta / last[1]) ** (1.0 / (i - last[0]))
+            if 0 < rate < 1:
+                step = max(1, min(50, math.ceil(math.log(tol / delta) / math.log(rate))))
+        next_check, last = i + step, (i, delta)
     return ranks
 
 

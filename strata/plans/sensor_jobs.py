@@ -8,10 +8,9 @@ residual rotation, and gives each recording the first verdict rule that holds.
 
 from __future__ import annotations
 
-import math
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators import sensors
@@ -265,8 +264,6 @@ def grouped_split(spark: SparkSession, tables_dir: str, val_ratio: float = 0.12,
         .alias("group_name"),
         F.md5(F.concat(F.lit(f"{seed}:"), F.col("sequence"))).alias("h"),
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("group_name")
     ranked = keyed.withColumn("_pos", F.row_number().over(w.orderBy("h", "sequence"))).withColumn(
         "_size", F.count(F.lit(1)).over(w)
