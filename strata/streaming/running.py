@@ -80,14 +80,19 @@ def settled_postings(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("term", "path", "offset", "tf")
 
 
+# Term buckets of the streamed change log: a micro-batch reads only the buckets it touches.
+LOG_BUCKETS = 64
+
+
 def running_update_counts(stream: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep the count table of a change stream current, late changes included.
 
     Changes are applied in (ts, update_id) order, so a late change can alter every
     later result of its term.  Each micro-batch appends its distinct changes to a
-    change log, refolds the whole log of the terms it touched and writes their new
-    state (null ``cnt`` for a term that is absent) and their rejected changes.
-    Terms not touched keep their earlier state.
+    change log split by term bucket, refolds the whole log of the terms it touched
+    (reading only their buckets) and writes their new state (null ``cnt`` for a
+    term that is absent) and their rejected changes.  Terms not touched keep their
+    earlier state.
     """
     log_path = os.path.join(sink, "log")
     state_path = os.path.join(sink, "state")
@@ -95,10 +100,15 @@ def running_update_counts(stream: DataFrame, sink: str, checkpoint: str, once: b
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(_batch_path(log_path, batch_id))
+        # the micro-batch is read several times below; keep it instead of recomputing it
+        batch = batch.persist()
+        bucketed = batch.withColumn("bucket", search.term_bucket(F.col("term"), LOG_BUCKETS))
+        bucketed.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(log_path, batch_id))
+        # at most LOG_BUCKETS small integers
+        buckets = [r[0] for r in bucketed.select("bucket").distinct().collect()]
         touched = batch.select("term").distinct()
-        log = spark.read.parquet(log_path).where(F.col("batch") <= batch_id).drop("batch")
-        history = log.join(touched, "term", "left_semi")
+        log = spark.read.parquet(log_path).where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets))
+        history = log.drop("batch", "bucket").join(touched, "term", "left_semi")
         counts, rejected = frequency.apply_changes(history)
         state = touched.join(counts, "term", "left").select("term", "cnt")
         state.write.mode("overwrite").parquet(_batch_path(state_path, batch_id))
@@ -106,6 +116,7 @@ def running_update_counts(stream: DataFrame, sink: str, checkpoint: str, once: b
         rejected.select("term", "update_id", "reason").unionByName(marker).write.mode("overwrite").parquet(
             _batch_path(rejected_path, batch_id)
         )
+        batch.unpersist()
 
     changes = stream.select("update_id", "ts", "term", "op", "amount").dropDuplicates(["update_id"])
     return _start(changes, write, checkpoint, "append", once)
