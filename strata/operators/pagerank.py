@@ -127,52 +127,63 @@ def _missing_rows(state: DataFrame) -> DataFrame:
 
 
 def step_edges(nodes: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Edges of the fused step: ``(src, dst, w, to_source)``.
-
-    Real edges carry ``(1 - alpha) * count / outdeg`` to declared targets.  Each
-    node also has one virtual edge (``to_source`` true) carrying ``alpha + (1 -
-    alpha) * loss`` to the source of whichever vector is being moved, where
-    ``loss`` is the share of its out-entries that reach no declared node (1 for a
-    node without out-edges).  While a vector sums to 1, its lost mass ``1 - sum of
-    m`` equals the sum of ``r(u) * loss(u)``, so one join and one aggregate make a
-    whole step.
+    """Edges of the fused step: ``(src, dst, w, kind)``.
+
+    ``kind`` 'edge': ``(1 - alpha) * count / outdeg`` to a declared target.
+    ``kind`` 'source': ``alpha + (1 - alpha) * loss`` to the source of whichever
+    vector is being moved, where ``loss`` is the share of the node's out-entries
+    that reach no declared node (1 for a node without out-edges).  While a vector
+    sums to 1, its lost mass ``1 - sum of m`` equals the sum of ``r(u) * loss(u)``,
+    so this edge carries the jump and the lost mass together.  ``kind`` 'lost':
+    ``loss`` to no node, so the same aggregate also totals the lost mass.
     """
     declared_w = weighted_edges(nodes)
     kept = declared_w.groupBy("src").agg(F.sum("w").alias("_kept"))
-    real = declared_w.select("src", "dst", ((1.0 - alpha) * F.col("w")).alias("w"), F.lit(False).alias("to_source"))
-    virtual = nodes.select(F.col("node").alias("src")).join(kept, "src", "left").select(
-        "src",
-        F.lit(None).cast("long").alias("dst"),
-        (alpha + (1.0 - alpha) * (F.lit(1.0) - F.coalesce(F.col("_kept"), F.lit(0.0)))).alias("w"),
-        F.lit(True).alias("to_source"),
+    real = declared_w.select("src", "dst", ((1.0 - alpha) * F.col("w")).alias("w"), F.lit("edge").alias("kind"))
+    loss = F.greatest(F.lit(0.0), F.lit(1.0) - F.coalesce(F.col("_kept"), F.lit(0.0)))
+    per_node = nodes.select(F.col("node").alias("src")).join(kept, "src", "left")
+    to_source = per_node.select(
+        "src", F.lit(None).cast("long").alias("dst"), (alpha + (1.0 - alpha) * loss).alias("w"), F.lit("source").alias("kind")
     )
-    return real.unionByName(virtual)
+    lost = per_node.select("src", F.lit(None).cast("long").alias("dst"), loss.alias("w"), F.lit("lost").alias("kind"))
+    return real.unionByName(to_source).unionByName(lost)
 
 
-def node_losses(nodes: DataFrame) -> DataFrame:
-    """``(node, loss)``: the share of a node's rank that no declared node receives."""
-    kept = weighted_edges(nodes).groupBy("src").agg(F.sum("w").alias("_kept"))
-    return nodes.select("node").join(kept, nodes["node"] == kept["src"], "left").select(
-        "node", F.greatest(F.lit(0.0), F.lit(1.0) - F.coalesce(F.col("_kept"), F.lit(0.0))).alias("loss")
+def _fused_totals(ranks: DataFrame, sedges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One join and one aggregate: ``(*keys, node, total)``; ``node`` null holds the lost mass."""
+    sent = ranks.join(sedges, ranks["node"] == sedges["src"]).select(
+        *keys,
+        F.when(F.col("kind") == "edge", F.col("dst"))
+        .when(F.col("kind") == "source", F.col("source"))
+        .alias("node"),
+        (F.col("rank") * F.col("w")).alias("m"),
     )
+    return sent.groupBy(*keys, "node").agg(F.sum("m").alias("total"))
 
 
 def fused_step(
-    ranks: DataFrame, sedges: DataFrame, losses: DataFrame, keys: Sequence[str] = ("run_id", "source")
+    ranks: DataFrame, sedges: DataFrame, keys: Sequence[str] = ("run_id", "source")
 ) -> tuple[DataFrame, DataFrame]:
     """One step for every vector: ``(new ranks, missing)``, equal to :func:`step`."""
-    sent = ranks.join(sedges, ranks["node"] == sedges["src"]).select(
-        *keys,
-        F.when(F.col("to_source"), F.col("source")).otherwise(F.col("dst")).alias("node"),
-        (F.col("rank") * F.col("w")).alias("m"),
-    )
-    new = sent.groupBy(*keys, "node").agg(F.sum("m").alias("rank")).where(F.col("rank") > 0)
-    lost = ranks.join(losses, "node").groupBy(*keys).agg(
-        F.greatest(F.lit(0.0), F.sum(F.col("rank") * F.col("loss"))).alias("missing")
-    )
+    totals = _fused_totals(ranks, sedges, keys)
+    new = totals.where(F.col("node").isNotNull() & (F.col("total") > 0)).select(*keys, "node", F.col("total").alias("rank"))
+    lost = totals.where(F.col("node").isNull()).select(*keys, F.greatest(F.lit(0.0), F.col("total")).alias("missing"))
     return new, lost
 
 
+def _fused_packed(ranks: DataFrame, sedges: DataFrame) -> DataFrame:
+    """A step's ranks and lost mass as one table, straight from the single aggregate
+    (a row with null ``node`` carries a vector's ``missing``)."""
+    totals = _fused_totals(ranks, sedges, KEYS)
+    is_lost = F.col("node").isNull()
+    return totals.select(
+        *KEYS,
+        "node",
+        F.when(~is_lost, F.col("total")).alias("rank"),
+        F.when(is_lost, F.greatest(F.lit(0.0), F.col("total"))).alias("missing"),
+    ).where(is_lost | (F.col("rank") > 0))
+
+
 def run_personalized_pagerank(
     nodes: DataFrame,
     sources: DataFrame,
@@ -195,10 +206,10 @@ def run_personalized_pagerank(
     a fresh folder under the session's shared checkpoint folder.  ``stop_after``
     ends the loop early, leaving a stored step to resume from.
 
-    A step is :func:`fused_step`: one join of the ranks with the step edges
-    (written once, hash-partitioned by source node and kept in memory, so each
-    step shuffles only the rank rows) and one aggregate, plus the lost mass as a
-    small aggregate of the previous state.
+    A step is one join of the ranks with the step edges (written once,
+    hash-partitioned by source node and kept in memory, so each step shuffles
+    only the rank rows) and one aggregate, which also totals the lost mass
+    (:func:`step_edges`).
     """
     spark = nodes.sparkSession
     work = scratch_path(spark, "ppr")
@@ -207,7 +218,6 @@ def run_personalized_pagerank(
     end = min(max_steps, stop_after) if stop_after is not None else max_steps
     stored_edges = materialize(step_edges(nodes, alpha), os.path.join(work, "edges"))
     sedges = stored_edges.repartition("src").persist()
-    losses = materialize(node_losses(nodes), os.path.join(work, "losses"))
     steps = store or os.path.join(work, "steps")
     start = last_stored_step(spark, steps, end) if store else 0
     if start:
@@ -218,8 +228,8 @@ def run_personalized_pagerank(
         ranks = state.where(F.col("node").isNotNull()).select(*KEYS, "node", "rank")
         moving = ranks.where(F.col("iterations") >= k)
         frozen = ranks.where(F.col("iterations") < k)
-        new, missing = fused_step(moving, sedges, losses, KEYS)
-        state = materialize(_pack(new.unionByName(frozen), missing, k).drop("step"), _step_path(steps, k))
+        frozen_rows = frozen.select(*KEYS, "node", "rank", F.lit(None).cast("double").alias("missing"))
+        state = materialize(_fused_packed(moving, sedges).unionByName(frozen_rows), _step_path(steps, k))
     sedges.unpersist()
     ranks = state.where(F.col("node").isNotNull()).select("run_id", "source", "node", "rank")
     if end == 0:

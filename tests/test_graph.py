@@ -104,7 +104,7 @@ def test_fused_step_equals_decomposed_step(spark, sf001):
     vectors = sources.select("run_id", "source")
     start = pagerank.init_ranks(vectors)
     plain, plain_missing = pagerank.step(start, pagerank.weighted_edges(nodes), vectors)
-    fused, fused_missing = pagerank.fused_step(start, pagerank.step_edges(nodes), pagerank.node_losses(nodes))
+    fused, fused_missing = pagerank.fused_step(start, pagerank.step_edges(nodes))
     key = lambda r: (r[0], r[1], r[2])
     a = {key(r): r.rank for r in plain.collect()}
     b = {key(r): r.rank for r in fused.collect()}
