@@ -112,3 +112,24 @@ def test_fused_step_equals_decomposed_step(spark, sf001):
     ma = {(r.run_id, r.source): r.missing for r in plain_missing.collect()}
     mb = {(r.run_id, r.source): r.missing for r in fused_missing.collect()}
     assert ma.keys() == mb.keys() and all(abs(ma[k] - mb[k]) < 1e-12 for k in ma)
+
+
+def test_link_pagerank_is_a_fixed_point(spark, sf001):
+    import pandas as pd
+
+    ranks = {r.node: r.rank for r in graph_jobs.sequential_pagerank(spark, sf001).collect()}
+    links = set()
+    for line in pd.read_parquet(f"{sf001}/link_lines.parquet").line:
+        fields = (line or "").split("\t")
+        links.update((fields[0], t) for t in fields[1:])
+    out = {}
+    for a, b in links:
+        out.setdefault(a, []).append(b)
+    n, alpha = len(ranks), 0.15
+    dangling = sum(v for k, v in ranks.items() if k not in out)
+    again = {k: alpha / n + (1 - alpha) * dangling / n for k in ranks}
+    for a, targets in out.items():
+        for b in targets:
+            again[b] += (1 - alpha) * ranks[a] / len(targets)
+    assert set(ranks) == {a for a, _ in links} | {b for _, b in links}
+    assert sum(abs(again[k] - ranks[k]) for k in ranks) < 1e-10
