@@ -175,6 +175,37 @@ def ppr_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks
 
 
+# Accepted runs and their distinct sources: every field numeric and declared, at least one field.
+RUN_SOURCES_SQL = r"""
+rf AS (SELECT run_id, trim(unnest(string_split(sources, ','))) AS field FROM rank_sources),
+f2 AS (SELECT run_id, field, TRY_CAST(field AS BIGINT) AS id, regexp_full_match(field, '[+-]?[0-9]+') AS numeric FROM rf WHERE field <> ''),
+bad AS (
+  SELECT run_id FROM f2 WHERE NOT numeric OR id IS NULL
+  UNION SELECT run_id FROM f2 WHERE numeric AND id IS NOT NULL AND id NOT IN (SELECT node FROM kept)
+  UNION SELECT run_id FROM rank_sources WHERE run_id NOT IN (SELECT run_id FROM f2)
+),
+src AS (SELECT DISTINCT run_id, id AS source FROM f2 WHERE run_id NOT IN (SELECT run_id FROM bad))"""
+
+PPR_STEP_SQL = f"""WITH {RECORDS_SQL}, {RUN_SOURCES_SQL},
+ent AS (
+  SELECT s.run_id, s.source, unnest(k.neighbors) AS dst, len(k.neighbors) AS outdeg
+  FROM src s JOIN kept k ON k.node = s.source
+),
+m AS (
+  SELECT run_id, source, dst AS node, count(*)::DOUBLE / any_value(outdeg) AS m
+  FROM ent WHERE dst IN (SELECT node FROM kept) GROUP BY ALL
+),
+miss AS (
+  SELECT s.run_id, s.source, greatest(0, 1 - coalesce(sum(m.m), 0)) AS missing
+  FROM src s LEFT JOIN m ON m.run_id = s.run_id AND m.source = s.source GROUP BY ALL
+),
+r AS (
+  SELECT run_id, source, node, 0.85 * m AS rank FROM m
+  UNION ALL SELECT run_id, source, source AS node, 0.15 + 0.85 * missing FROM miss
+)
+SELECT run_id, source, node, sum(rank) AS rank FROM r GROUP BY ALL HAVING sum(rank) > 0"""
+
+
 def ppr_missing_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mass lost per run, source and step of personalized PageRank."""
     nodes, _, sources = _run_inputs(spark, tables_dir)
