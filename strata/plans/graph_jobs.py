@@ -206,6 +206,13 @@ r AS (
 SELECT run_id, source, node, sum(rank) AS rank FROM r GROUP BY ALL HAVING sum(rank) > 0"""
 
 
+BUILD_PPR_RECORDS_SQL = f"""WITH {RECORDS_SQL}, {RUN_SOURCES_SQL},
+srcs AS (SELECT run_id, list_sort(list(source)) AS sources FROM src GROUP BY run_id)
+SELECT run_id, node, neighbors,
+       list_transform(sources, lambda s: CASE WHEN s = node THEN 1.0 ELSE 0.0 END)::DOUBLE[] AS source_ranks
+FROM kept, srcs"""
+
+
 def ppr_missing_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mass lost per run, source and step of personalized PageRank."""
     nodes, _, sources = _run_inputs(spark, tables_dir)
