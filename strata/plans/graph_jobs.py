@@ -213,6 +213,32 @@ SELECT run_id, node, neighbors,
 FROM kept, srcs"""
 
 
+# Every run's steps as a recursive query, from the step rule as written:
+# m(v) summed over edges, missing = max(0, 1 - sum of m), jump and missing to the source.
+PPR_STEPS_SQL = f"""WITH RECURSIVE {RECORDS_SQL}, {RUN_SOURCES_SQL},
+runs AS (SELECT src.run_id, src.source, r.iterations FROM src JOIN rank_sources r USING (run_id)),
+ent AS (SELECT k.node AS u, unnest(k.neighbors) AS v, len(k.neighbors) AS outdeg FROM kept k),
+w AS (SELECT u, v, count(*)::DOUBLE / any_value(outdeg) AS w FROM ent WHERE v IN (SELECT node FROM kept) GROUP BY u, v),
+st(run_id, source, iterations, step, node, rank) AS (
+  SELECT run_id, source, iterations, 0, source, 1.0::DOUBLE FROM runs
+  UNION ALL
+  SELECT run_id, source, iterations, step + 1, node, sum(part) FROM (
+    SELECT run_id, source, iterations, step, node, 0.85 * m AS part FROM (
+      SELECT st.run_id, st.source, st.iterations, st.step, w.v AS node, sum(st.rank * w.w) AS m
+      FROM st JOIN w ON w.u = st.node WHERE st.step < st.iterations GROUP BY ALL
+    )
+    UNION ALL
+    SELECT run_id, source, iterations, step, source, 0.15 + 0.85 * greatest(0, 1 - coalesce(total, 0)) FROM (
+      SELECT s.run_id, s.source, s.iterations, s.step, sum(s.rank * w.w) AS total
+      FROM (SELECT DISTINCT run_id, source, iterations, step FROM st WHERE step < iterations) v0
+      JOIN st s USING (run_id, source, iterations, step) LEFT JOIN w ON w.u = s.node GROUP BY ALL
+    )
+  ) GROUP BY ALL HAVING sum(part) > 0
+)"""
+
+RUN_PPR_SQL = f"{PPR_STEPS_SQL}\nSELECT run_id, source, node, rank FROM st WHERE step = iterations"
+
+
 def ppr_missing_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mass lost per run, source and step of personalized PageRank."""
     nodes, _, sources = _run_inputs(spark, tables_dir)
