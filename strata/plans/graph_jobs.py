@@ -238,6 +238,17 @@ st(run_id, source, iterations, step, node, rank) AS (
 
 RUN_PPR_SQL = f"{PPR_STEPS_SQL}\nSELECT run_id, source, node, rank FROM st WHERE step = iterations"
 
+EXTRACT_TOP_PPR_SQL = f"""{PPR_STEPS_SQL},
+final AS (SELECT run_id, source, node, rank FROM st WHERE step = iterations),
+cand AS (
+  SELECT r.run_id, r.source, k.node, coalesce(f.rank, 0.0) AS rank
+  FROM runs r CROSS JOIN kept k
+  LEFT JOIN final f ON f.run_id = r.run_id AND f.source = r.source AND f.node = k.node
+)
+SELECT run_id, source, position::INT AS position, node, rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, source ORDER BY rank DESC, node DESC) AS position FROM cand
+) WHERE position <= 10"""
+
 
 def ppr_missing_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mass lost per run, source and step of personalized PageRank."""
