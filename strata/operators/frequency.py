@@ -205,7 +205,9 @@ def apply_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     segmented = reset_segments(valid)
     n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = segmented.repartition(n, "term", "seg").sortWithinPartitions("term", "seg", "ts", "update_id")
-    folded = ordered.select("term", "seg", "update_id", "op", "amount").mapInPandas(_fold_sorted_changes, _STATE_OUT)
+    # a removal has no amount; a null would turn the batch's amounts into floats
+    amount = F.coalesce("amount", F.lit(0)).alias("amount")
+    folded = ordered.select("term", "seg", "update_id", "op", amount).mapInPandas(_fold_sorted_changes, _STATE_OUT)
     ends = folded.where(F.col("kind") == "final").join(
         segmented.select("term", "seg", "seg_ts").dropDuplicates(["term", "seg"]), ["term", "seg"]
     )

@@ -124,13 +124,11 @@ def hash_partition(nodes: DataFrame, partitions: int) -> DataFrame:
 def range_partition(nodes: DataFrame, partitions: int) -> DataFrame:
     """Partition ``floor(node * P / num_nodes) mod P`` in exact integer arithmetic."""
     n = nodes.agg(F.count(F.lit(1)).alias("_num_nodes"))
-    scaled = F.col("node") * F.lit(partitions)
-    num = F.col("_num_nodes")
-    floor_div = F.when(scaled >= 0, F.expr("(node * {p}) div _num_nodes".format(p=partitions))).otherwise(
-        -F.expr("((-(node * {p})) + _num_nodes - 1) div _num_nodes".format(p=partitions))
-    )
+    # with node = q * n + r, the floor of node * P / n is q * P plus that of r * P / n, and q * P falls away modulo P;
+    # r is below the number of nodes, so r * P stays in range for any id
+    part = F.expr(f"pmod(node, _num_nodes) * {int(partitions)} div _num_nodes")
     return nodes.crossJoin(F.broadcast(n)).withColumn(
-        "partition", F.pmod(F.when(num > 0, floor_div), F.lit(partitions)).cast("int")
+        "partition", F.pmod(part, F.lit(partitions)).cast("int")
     ).drop("_num_nodes")
 
 

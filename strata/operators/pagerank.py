@@ -273,6 +273,8 @@ def _iterate_to_convergence(first: DataFrame, advance, tol: float, max_iter: int
             if 0 < rate < 1:
                 step = max(1, min(50, math.ceil(math.log(tol / delta) / math.log(rate))))
         next_check, last = i + step, (i, delta)
+    else:
+        raise RuntimeError(f"ranks did not converge to {tol} within {max_iter} steps")
     return ranks
 
 

@@ -80,9 +80,9 @@ def adjacent_line_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = norms.select("path", "offset", F.col("norm").alias("n_a"))
     right = norms.select("path", F.col("offset").alias("next_offset"), F.col("norm").alias("n_b"))
     joined = dots.join(left, LINE, "left").join(right, ["path", "next_offset"], "left")
-    return joined.select(
-        "path", "offset", "next_offset", (F.col("dot") / (F.col("n_a") * F.col("n_b"))).alias("cosine")
-    )
+    cosine = F.col("dot") / (F.col("n_a") * F.col("n_b"))
+    # rounding can lift the cosine of equal lines just above one
+    return joined.select("path", "offset", "next_offset", F.when(cosine > 1, 1.0).otherwise(cosine).alias("cosine"))
 
 
 ADJACENT_LINE_SIMILARITY_SQL = f"""WITH {ADJACENT_PAIRS_SQL}

@@ -82,6 +82,8 @@ def settled_postings(spark: SparkSession, sink: str) -> DataFrame:
 
 # Term buckets of the streamed change log: a micro-batch reads only the buckets it touches.
 LOG_BUCKETS = 64
+#: Columns of the stored change log; named because the log of an empty stream has no files.
+LOG_SCHEMA = "update_id long, ts timestamp, term string, op string, amount long, batch long, bucket int"
 
 
 def running_update_counts(stream: DataFrame, sink: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -107,7 +109,7 @@ def running_update_counts(stream: DataFrame, sink: str, checkpoint: str, once: b
         # at most LOG_BUCKETS small integers
         buckets = [r[0] for r in bucketed.select("bucket").distinct().collect()]
         touched = batch.select("term").distinct()
-        log = spark.read.parquet(log_path).where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets))
+        log = spark.read.schema(LOG_SCHEMA).parquet(log_path).where((F.col("batch") <= batch_id) & F.col("bucket").isin(buckets))
         history = log.drop("batch", "bucket").join(touched, "term", "left_semi")
         counts, rejected = frequency.apply_changes(history)
         state = touched.join(counts, "term", "left").select("term", "cnt")
