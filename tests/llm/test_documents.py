@@ -77,11 +77,41 @@ def test_lines_keep_the_first_of_each_group(spark):
     docs = table(spark, [f"{PLAIN}\n\nsecond line of one", f"own line here\n{PLAIN.upper()}!", near, None])
     texts = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     assert texts[0] == f"{PLAIN}\n\nsecond line of one" and texts[1] == "own line here" and texts[3] is None
-    verdicts = line_dedup.verified(
-        spark.createDataFrame([(1, 2), (1, 3)], "src long, dst long"),
-        spark.createDataFrame([(1, PLAIN), (2, near), (3, "something else")], "hash long, words string"),
-    )
-    assert [tuple(r) for r in verdicts.collect()] == [(1, 2)]
+
+
+def test_line_pairs_are_verified_by_edit_distance(spark):
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, row = row, [i]
+            for j, y in enumerate(b, 1):
+                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+        return row[-1]
+
+    words = PLAIN.split()
+    rng = np.random.default_rng(3)
+    texts = [PLAIN, PLAIN + " end", "a " + PLAIN, " ".join(words[1:]), " ".join(words[:-1]), "something else"]
+    for changes in range(1, 9):
+        for _ in range(3):
+            at = rng.integers(0, len(words), changes)
+            texts.append(" ".join("zebra" if i in at else w for i, w in enumerate(words)))
+    texts = list(dict.fromkeys(texts))
+    docs = table(spark, ["\n".join(texts)])
+    found = line_dedup.line_fingerprints(docs).selectExpr("hash", "struct(id, line_no) as place").collect()
+    line_of = {r.hash: texts[r.place.line_no] for r in found}
+    first = next(h for h, t in line_of.items() if t == PLAIN)
+    pairs = spark.createDataFrame([(first, h) for h in line_of if h != first], "src long, dst long")
+    places = spark.createDataFrame(found, "hash long, place struct<id long, line_no int>")
+    near = {line_of[r.dst] for r in line_dedup.verified(pairs, places, docs, ("doc_id", "text")).collect()}
+    assert near == {t for t in texts[1:] if distance(PLAIN, t) <= 0.2 * max(len(PLAIN), len(t))}
+    assert 5 < len(near) < len(texts) - 3
+
+
+def test_line_fingerprint_is_the_majority_of_different_words(spark):
+    line = "b a c a d e"
+    row = line_dedup.line_fingerprints(table(spark, [line])).first()
+    hashes = [r[0] for r in spark.createDataFrame([(w,) for w in set(line.split())], "w string").selectExpr("xxhash64(w)").collect()]
+    assert row.fingerprint == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
 def test_token_counts_equal_the_library(tokenizers):
