@@ -18,6 +18,7 @@ not grow with the number of steps.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 from collections.abc import Sequence
@@ -184,6 +185,15 @@ def _fused_packed(ranks: DataFrame, sedges: DataFrame) -> DataFrame:
     ).where(is_lost | (F.col("rank") > 0))
 
 
+def _inputs_name(nodes: DataFrame, vectors: DataFrame, alpha: float) -> str:
+    """A name that equal graphs, sources, step counts and jump shares have in common, in any row order."""
+    parts = [repr(alpha)]
+    for rows, columns in ((nodes, ["node", F.array_sort("neighbors")]), (vectors, list(KEYS))):
+        hashes = rows.select(F.xxhash64(*columns).cast("decimal(20,0)").alias("h"))
+        parts += map(str, hashes.agg(F.count("*"), F.sum("h")).first())
+    return "run-" + hashlib.sha256(" ".join(parts).encode()).hexdigest()[:16]
+
+
 def run_personalized_pagerank(
     nodes: DataFrame,
     sources: DataFrame,
@@ -201,8 +211,10 @@ def run_personalized_pagerank(
     Every step is written once as Parquet (ranks and missing mass together), which
     ends the lineage there: a step reads the previous state more than once, and an
     unmaterialized chain would grow the plan with every step.  With ``store`` the
-    steps go to ``store/step=NNNN`` and a later call resumes after the last
-    complete step, so a stopped run loses at most one step.  Without it they go to
+    steps go to ``store/run-HASH/step=NNNN`` and a later call resumes after the last
+    complete step, so a stopped run loses at most one step.  The hash stands for the
+    graph, the sources and ``alpha``: a call with others starts from its own first
+    step.  Without ``store`` they go to
     a fresh folder under the session's shared checkpoint folder.  ``stop_after``
     ends the loop early, leaving a stored step to resume from.
 
@@ -218,7 +230,7 @@ def run_personalized_pagerank(
     end = min(max_steps, stop_after) if stop_after is not None else max_steps
     stored_edges = materialize(step_edges(nodes, alpha), os.path.join(work, "edges"))
     sedges = stored_edges.repartition("src").persist()
-    steps = store or os.path.join(work, "steps")
+    steps = os.path.join(store, _inputs_name(nodes, vectors, alpha)) if store else os.path.join(work, "steps")
     start = last_stored_step(spark, steps, end) if store else 0
     if start:
         state = spark.read.parquet(_step_path(steps, start))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import pagerank
 from strata.plans import graph_jobs
 from tests.helpers import write_table
 
@@ -50,6 +51,22 @@ def test_resume_equals_straight_run(spark, graph):
     assert resumed == straight
 
 
+def test_stored_steps_serve_only_the_same_inputs(spark, tmp_path):
+    def run(neighbors, source, alpha=0.15, stop_after=None):
+        nodes = spark.createDataFrame([(1, neighbors), (2, [1]), (3, [1])], "node long, neighbors array<long>")
+        sources = spark.createDataFrame([(1, source, 3)], "run_id long, source long, iterations long")
+        stored, _ = pagerank.run_personalized_pagerank(nodes, sources, alpha, str(tmp_path / "steps"), stop_after)
+        fresh, _ = pagerank.run_personalized_pagerank(nodes, sources, alpha, stop_after=stop_after)
+        assert ranks_by_node(stored, 1) == ranks_by_node(fresh, 1)
+
+    run([2, 3], 1, stop_after=2)
+    run([2, 3], 1)
+    run([2, 2], 1)
+    run([2, 3], 2)
+    run([2, 3], 1, alpha=0.5)
+    assert len(list((tmp_path / "steps").iterdir())) == 4
+
+
 def test_top_list_ties_to_larger_id_and_fills_with_zeros(spark, workdir):
     write_table(spark, workdir, "graph_records", list(enumerate(RECORDS)), RECORD_SCHEMA)
     write_table(spark, workdir, "rank_sources", [(1, "1", 1)], RUN_SCHEMA)
