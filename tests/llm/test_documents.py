@@ -107,10 +107,10 @@ def test_line_pairs_are_verified_by_edit_distance(spark):
     assert 5 < len(near) < len(texts) - 3
 
 
-def test_line_fingerprint_is_the_majority_of_its_words(spark):
+def test_line_fingerprint_is_the_majority_of_its_different_words(spark):
     line = "b a c a d e"
     row = line_dedup.line_fingerprints(table(spark, [line])).first()
-    hashes = [r[0] for r in spark.createDataFrame([(w,) for w in line.split()], "w string").selectExpr("xxhash64(w)").collect()]
+    hashes = [r[0] for r in spark.createDataFrame([(w,) for w in sorted(set(line.split()))], "w string").selectExpr("xxhash64(w)").collect()]
     assert row.fingerprint == sum(1 << b for b in range(63) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
