@@ -5,8 +5,7 @@ read here and rebuilt as a tokenizers pipeline: the normalizer, the metaspace ma
 in place of spaces, the piece scores (a unigram lattice, or for a merge model the
 merge order that the scores stand for) and byte fallback for unknown characters.
 Batches are encoded on several threads.  Every text is also encoded by the
-sentencepiece library; where the two differ, its answer is the one returned and the
-row is marked.
+sentencepiece library, and a row where the two differ is marked.
 """
 
 from __future__ import annotations
@@ -156,11 +155,11 @@ def encode_pieces(
                 texts = [t or "" for t in batch.column(1).to_pylist()]
                 own = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
                 expected = library.encode(texts, num_threads=threads)
-                decoded = decode_pieces(tokenizer, expected)
+                decoded = decode_pieces(tokenizer, own)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        batch.column(0), pa.array(expected, pa.list_(pa.int32())),
-                        pa.array(list(map(len, expected)), pa.int32()),
+                        batch.column(0), pa.array(own, pa.list_(pa.int32())),
+                        pa.array(list(map(len, own)), pa.int32()),
                         pa.array([a == b for a, b in zip(decoded, texts, strict=True)], pa.bool_()),
                         pa.array([a == b for a, b in zip(own, expected, strict=True)], pa.bool_()),
                     ],
