@@ -6,6 +6,7 @@ import os
 import pandas as pd
 import pytest
 
+from strata.operators.frequency import apply_changes
 from strata.plans import change_jobs
 from tests.helpers import write_table
 
@@ -99,3 +100,10 @@ def test_tables_match_replay(spark, data_root, scale):
     shares = change_jobs.relative_frequency(spark, tables).collect()
     total = sum(state.values())
     assert all(abs(r.freq - r.cnt / total) < 1e-12 for r in shares)
+
+
+def test_large_amounts_stay_exact_beside_a_removal(spark):
+    amount = 2**53 + 1  # the first integer that a double can't hold
+    rows = [(1, at(0), "a", "set", 5), (2, at(1), "a", "remove", None), (3, at(2), "a", "inc", amount), (4, at(3), "b", "inc", amount)]
+    applied, _ = apply_changes(spark.createDataFrame(rows, SCHEMA))
+    assert {r.term: r.cnt for r in applied.collect()} == {"a": amount, "b": amount}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import pagerank
+from strata.operators.graph import range_partition
 from strata.plans import graph_jobs
 from tests.helpers import write_table
 
@@ -150,3 +151,9 @@ def test_link_pagerank_is_a_fixed_point(spark, sf001):
             again[b] += (1 - alpha) * ranks[a] / len(targets)
     assert set(ranks) == {a for a, _ in links} | {b for _, b in links}
     assert sum(abs(again[k] - ranks[k]) for k in ranks) < 1e-10
+
+
+def test_range_layout_of_very_large_ids(spark):
+    nodes = [5, 2**60, 2**62 + 7]
+    rows = range_partition(spark.createDataFrame([(n,) for n in nodes], "node long"), 7).collect()
+    assert {r.node: r.partition for r in rows} == {n: n * 7 // len(nodes) % 7 for n in nodes}

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.association import pmi_pairs
 from strata.plans import search_jobs, text_jobs
 from strata.sources.corpus import text_lines
 from tests.helpers import write_corpus, write_table
@@ -144,3 +145,10 @@ def test_retrieval_from_stored_index_equals_direct(spark, sf001, workdir):
     stored = search_jobs.boolean_retrieval_job(spark, sf001, index=index, buckets=16)
     direct = search_jobs.boolean_retrieval_job(spark, sf001)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_pmi_of_very_frequent_terms(spark):
+    n = 4_000_000_000  # the product of two such counts is beyond a long
+    pairs = spark.createDataFrame([("a", "b", n)], "term_a string, term_b string, cnt long")
+    counts = spark.createDataFrame([("a", n), ("b", n)], "term string, cnt long")
+    assert pmi_pairs(pairs, counts).first().pmi == pytest.approx(math.log(2))
