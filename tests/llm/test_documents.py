@@ -79,15 +79,33 @@ def test_lines_keep_the_first_of_each_group(spark):
     assert texts[0] == f"{PLAIN}\n\nsecond line of one" and texts[1] == "own line here" and texts[3] is None
 
 
-def test_line_pairs_are_verified_by_edit_distance(spark):
-    def distance(a, b):
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            before, row = row, [i]
-            for j, y in enumerate(b, 1):
-                row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
-        return row[-1]
+def distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(before[j] + 1, row[-1] + 1, before[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_similar_lines_are_found_among_all_lines(spark):
+    rng = np.random.default_rng(5)
+    vocabulary = ["".join(chr(97 + c) for c in rng.integers(0, 26, n)) for n in rng.integers(2, 10, 400)]
+    texts = []
+    for n in [2, 3, 4, 5, 6, 8, 8, 8, 12, 20, 30] * 4:
+        words = [str(w) for w in rng.choice(vocabulary, n)]
+        changed = list(words)
+        shortest = min(range(n), key=lambda i: len(words[i]))
+        changed[shortest if n < 6 else int(rng.integers(n))] = "new"
+        texts += [" ".join(words), " ".join(changed)]
+    similar = [(i, j) for j, b in enumerate(texts) for i, a in enumerate(texts[:j])
+               if abs(len(a) - len(b)) <= 0.2 * max(len(a), len(b)) and distance(a, b) <= 0.2 * max(len(a), len(b))]
+    group = {r.line_no: r.group_id for r in line_dedup.repeated_lines(table(spark, ["\n".join(texts)])).collect()}
+    assert len(similar) > 30 and [(texts[i], texts[j]) for i, j in similar if group[i] != group[j]] == []
+    assert len(set(group.values())) == len(texts) - len({j for _, j in similar})
+
 
+def test_line_pairs_are_verified_by_edit_distance(spark):
     words = PLAIN.split()
     rng = np.random.default_rng(3)
     texts = [PLAIN, PLAIN + " end", "a " + PLAIN, " ".join(words[1:]), " ".join(words[:-1]), "something else"]
