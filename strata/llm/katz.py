@@ -1,27 +1,26 @@
 """Language-model scores of texts under a Katz backoff model.
 
-Training counts every word of the corpus.  Words above a fixed share of all tokens, and
-so at most ``1 / WORD_SHARE`` of them, get an id of their own; all others form one class.
-N-grams are counted over these ids.  Counts are Good-Turing discounted, and every
-context gets the backoff weight that makes its distribution sum to exactly one.  A word
-of the class is predicted in two steps: the class from its context, then the word by its
-own discounted count, with the mass of unseen words held back.
-
-N-grams below a fixed share of all tokens back off.  Their table is therefore small by
-construction at every corpus size, and texts are scored where they lie.  The count table
-of rare words grows with the corpus and is joined by hash; by definition none of them is
-frequent enough to be a hot key.  Both are stored as tables, the n-grams partitioned by
-order.
+Training counts every word and every n-gram of the corpus; words are named by 64-bit
+hashes.  Counts are Good-Turing discounted, and every context gets the backoff weight
+that makes its distribution sum to exactly one, with the mass of unseen words held back.
+
+Counts, probabilities and weights are stored tables that grow with the corpus.  Texts are
+scored by joining their n-grams to them.  Only the frequent entries, which would make
+some tasks of such a join much longer than others, are sent to every task instead; they
+are those above a fixed share of all tokens, and so a limited number.  Which way an entry
+is found does not change a score.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,17 +29,16 @@ from strata.session import scratch_path
 
 ORDER = 2
 FOLDS = 10
-#: A word with an id of its own, and an n-gram with its own probability, holds at least this share of all tokens.
+#: Entries that hold at least this share of all tokens are sent to every task: those that joins look up, and the longest n-grams.
 WORD_SHARE, NGRAM_SHARE = 1e-5, 1e-6
 #: Counts up to this one are discounted.
 DISCOUNTED = 5
 #: Added to every count by the unigram baseline.
 BASE_ADDED = 0.1
-#: Ids of the class of rare words and of the end of a text, which is also what precedes its first word.
-RARE, END, FIRST_WORD = 0, 1, 2
-ID_BITS = 17
-#: Distinct words or n-grams that a task collects before it passes them on.
-FLUSH_AT = 1_000_000
+#: Stands for the end of a text, which is also what precedes its first word.
+END = 1
+#: Tokens that a task collects before it passes their counts on.
+FLUSH_AT = 4_000_000
 
 
 def text_words(text: bytes | None) -> list[bytes]:
@@ -74,165 +72,132 @@ def _counts_of_counts(table: DataFrame) -> dict[int, int]:
     return dict(table.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect())
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``(word binary, n)`` over a table with one binary text column."""
+def token_hashes(text: bytes | None, order: int) -> np.ndarray:
+    """Hashes of a text's tokens, after the ``order - 1`` boundary marks that precede them."""
+    digest = xxhash.xxh64_intdigest
+    return np.array([END] * (order - 1) + [digest(w) for w in text_words(text)] + [END], dtype=np.uint64).view(np.int64)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
 
-        def flush() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-            seen.clear()
-            return out
+def ngrams(hashes: np.ndarray, order: int, length: int) -> np.ndarray:
+    """The n-gram of the given length that ends at each token: one row per word of it."""
+    n = len(hashes)
+    return np.stack([hashes[order - 1 - back : n - back] for back in range(length - 1, -1, -1)])
 
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(text_words(text.as_py()))
-                if len(seen) > FLUSH_AT:
-                    yield flush()
-        yield flush()
 
-    return texts.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def ngram_keys(grams: np.ndarray) -> np.ndarray:
+    """One number for each n-gram."""
+    return reduce(lambda key, word: key * np.int64(6364136223846793005) + word, grams)
 
 
-def token_ids(text: bytes | None, ids: dict[bytes, int], order: int) -> np.ndarray:
-    """Ids of a text's tokens, after the ``order - 1`` boundary marks that precede them."""
-    get = ids.get
-    return np.array([END] * (order - 1) + [get(w, RARE) for w in text_words(text)] + [END], dtype=np.int64)
+def _words(length: int) -> list[str]:
+    return [f"w{i}" for i in range(1, length + 1)]
 
 
-def ngram_keys(ids: np.ndarray, order: int, length: int) -> np.ndarray:
-    """The n-gram of the given length that ends at each token, its ids packed into one number."""
-    key, n = np.zeros(len(ids) - order + 1, dtype=np.int64), len(ids)
-    for back in range(length - 1, -1, -1):
-        key = key << ID_BITS | ids[order - 1 - back : n - back]
-    return key
+def count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+    """``(length, w1 .., n)`` of every n-gram up to ``order`` over a table with one binary text column.
 
-
-def count_ngrams(texts: DataFrame, ids: dict[bytes, int], order: int) -> DataFrame:
-    """``(order, key, n)`` of every n-gram up to ``order`` over a table with one binary text column."""
-    shared = texts.sparkSession.sparkContext.broadcast(ids)
+    Shorter n-grams have zeros behind their last word.
+    """
+    names = ["length", *_words(order), "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
 
         def flush() -> Iterator[pa.RecordBatch]:
             for length in range(1, order + 1):
-                keys, n = np.unique(np.concatenate([ngram_keys(x, order, length) for x in waiting]), return_counts=True)
-                columns = [pa.array(np.full(len(keys), length, dtype=np.int32)), pa.array(keys), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["order", "key", "n"])
+                grams = np.concatenate([ngrams(x, order, length) for x in waiting], axis=1)
+                _, first, n = np.unique(ngram_keys(grams), return_index=True, return_counts=True)
+                words = [*grams[:, first], *np.zeros((order - length, len(first)), dtype=np.int64)]
+                columns = [np.full(len(first), length, dtype=np.int32), *words, n]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
             waiting.clear()
 
         size = 0
         for batch in batches:
             for text in batch.column(0):
-                waiting.append(token_ids(text.as_py(), shared.value, order))
+                waiting.append(token_hashes(text.as_py(), order))
                 size += len(waiting[-1])
-                if size > 4 * FLUSH_AT:
+                if size > FLUSH_AT:
                     yield from flush()
                     size = 0
         if waiting:
             yield from flush()
 
-    return texts.mapInArrow(run, "order int, key long, n long").groupBy("order", "key").agg(F.sum("n").alias("n"))
+    schema = ", ".join(["length int", *[f"{w} long" for w in _words(order)], "n long"])
+    return texts.mapInArrow(run, schema).groupBy(*names[:-1]).agg(F.sum("n").alias("n"))
 
 
 class KatzModel(NamedTuple):
-    """A trained model: what every scoring task holds, and the table of rare words."""
-
-    ids: dict[bytes, int]
-    log_p: list[tuple[np.ndarray, np.ndarray]]  # by order: sorted n-gram keys and their log10 probability
-    log_backoff: list[tuple[np.ndarray, np.ndarray]]  # by order: sorted context keys and their log10 weight
-    base_counts: np.ndarray  # occurrences by id
-    rare_words: DataFrame  # hash, n, log_p of the word within the class
-    log_unseen: float  # log10 probability of an unseen word within the class
+    """A trained model.  Its tables are keyed by the words ``w1 ..`` of an n-gram and mark ``frequent`` entries."""
+
+    probabilities: list[DataFrame]  # by length: log_p, and the occurrences n_last of the last word
+    weights: list[DataFrame]  # by length of the context: log_weight
+    at_hand: tuple[np.ndarray, np.ndarray, np.ndarray]  # frequent longest n-grams: sorted keys, log_p, n_last
+    log_unseen: float  # log10 probability of all unseen words
     tokens: int
     types: int
 
 
-def _table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    return keys[order], values[order]
+def looked_up(rows: DataFrame, table: DataFrame, at: list[str], value: str) -> DataFrame:
+    """``rows`` with the column ``value`` of the entry whose words are in the columns ``at``, or null."""
+    keys = [f"_{w}" for w in _words(len(at))]
+
+    def part(frequent: bool, name: str) -> DataFrame:
+        chosen = table.where(F.col("frequent") == frequent)
+        return chosen.select(*[F.col(k[1:]).alias(k) for k in keys], F.col(value).alias(name))
 
+    def same(first: Column) -> Column:
+        return reduce(and_, [first == F.col(keys[0]), *[F.col(a) == F.col(k) for a, k in zip(at[1:], keys[1:], strict=True)]])
 
-def _find(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Values of the keys, and whether the table has them."""
-    known, values = table
-    if not len(known):
-        return np.zeros(len(keys)), np.zeros(len(keys), dtype=bool)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return values[at], known[at] == keys
+    found = rows.join(F.broadcast(part(True, "_near")), same(F.col(at[0])), "left").drop(*keys)
+    # rows that have their value are spread over all tasks
+    first = F.when(F.col("_near").isNull(), F.col(at[0])).otherwise(F.xxhash64(*rows.columns))
+    found = found.withColumn("_first", first).join(part(False, "_far"), same(F.col("_first")), "left")
+    return found.select(*rows.columns, F.coalesce("_near", "_far").alias(value))
 
 
 def train_katz(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> KatzModel:
     """Count the whole table and build the model; null texts count as empty."""
     spark = docs.sparkSession
-    texts = docs.select(F.col(text_col).cast("binary").alias("text"))
-    words = stored(count_words(texts), "word-counts")
-    n_words, n_types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = F.col("n") >= max(2, WORD_SHARE * n_words)
-    # at most 1 / WORD_SHARE words
-    ids = {bytes(w): i for i, (w,) in enumerate(words.where(frequent).orderBy(F.desc("n"), "word").select("word").collect(), FIRST_WORD)}
-
-    rare = words.where(~frequent)
-    factors = discounts(_counts_of_counts(rare))
-    # one more occurrence than counted leaves mass for unseen words even if no count is discounted
-    rare_total, rare_mass = rare.agg(
-        F.coalesce(F.sum("n"), F.lit(0)) + 1, F.coalesce(F.sum(_discounted(F.col("n"), factors)), F.lit(0.0))
-    ).first()
-    log_rare = F.log10(_discounted(F.col("n"), factors) / rare_total)
-    rare_words = rare.select(F.xxhash64("word").alias("hash"), "n", log_rare.alias("log_p"))
-
     folder = scratch_path(spark, "ngrams")
-    count_ngrams(texts, ids, order).write.partitionBy("order").parquet(folder)
-    grams = spark.read.schema("key long, n long, order int").parquet(folder)
-    log_p, log_backoff, lower = [], [], np.zeros(0)
-    counts = np.zeros(len(ids) + FIRST_WORD, dtype=np.int64)
-    for length in range(1, order + 1):
-        table = grams.where(F.col("order") == length)
-        factors = discounts(_counts_of_counts(table))
-        context = F.shiftright("key", ID_BITS)
-        totals = table.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-        kept = table.where(F.col("n") >= NGRAM_SHARE * n_words) if length > 1 else table
-        # at most 1 / NGRAM_SHARE n-grams
-        part = kept.withColumn("context", context).join(totals, "context").select(
-            "key", "n", "total", _discounted(F.col("n"), factors).alias("discounted")
-        ).toPandas().sort_values("key")
-        keys, n = part["key"].to_numpy(), part["n"].to_numpy()
-        if length == 1:
-            # every id is known; the class of rare words has one more occurrence, for the unseen ones
-            counts[keys] = n
-            seen = counts + (np.arange(len(counts)) == RARE) + (np.arange(len(counts)) == END) * (counts[END] == 0)
-            log_p.append((np.arange(len(seen)), np.log10(seen / seen.sum())))
-            continue
-        p = part["discounted"].to_numpy() / (part["total"].to_numpy() + 1)
-        # the same n-grams without their first id have a probability of their own: they are at least as frequent
-        lower = 10 ** _backed_off(keys & ((1 << ID_BITS * (length - 1)) - 1), length - 1, log_p, log_backoff)
-        contexts, first = np.unique(keys >> ID_BITS, return_index=True)
-        if len(keys):
-            left, free = 1 - np.add.reduceat(p, first), 1 - np.add.reduceat(lower, first)
-            closed = free < 1e-9  # every id follows this context, so nothing is left to back off to
-            p = p / np.repeat(np.where(closed, 1 - left, 1), np.diff(np.append(first, len(keys))))
-            log_backoff.append((contexts, np.where(closed, 0, np.log10(left / np.where(closed, 1, free)))))
-        else:
-            log_backoff.append((contexts, np.zeros(0)))
-        log_p.append(_table(keys, np.log10(p)))
-    return KatzModel(
-        ids, log_p, log_backoff, counts, rare_words, float(np.log10(1 - rare_mass / rare_total)),
-        n_words + int(counts[END]), n_types + (counts[END] > 0),
-    )
-
+    count_ngrams(docs.select(F.col(text_col).cast("binary").alias("text")), order).write.partitionBy("length").parquet(folder)
+    schema = ", ".join([*[f"{w} long" for w in _words(order)], "n long", "length int"])
+    counts = spark.read.schema(schema).parquet(folder)
 
-def _backed_off(
-    keys: np.ndarray, length: int, log_p: list[tuple[np.ndarray, np.ndarray]], log_backoff: list[tuple[np.ndarray, np.ndarray]]
-) -> np.ndarray:
-    """log10 P(last id | ids before it): the n-gram's own probability, or the context's weight times that of the shorter one."""
-    found, known = _find(log_p[length - 1], keys)
-    if length == 1 or known.all():
-        return found
-    weight, weighted = _find(log_backoff[length - 2], keys >> ID_BITS)
-    shorter = _backed_off(keys & ((1 << ID_BITS * (length - 1)) - 1), length - 1, log_p, log_backoff)
-    return np.where(known, found, np.where(weighted, weight, 0) + shorter)
+    words = counts.where("length = 1").select("w1", "n")
+    tokens, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    # one more occurrence than counted leaves mass for unseen words even if no count is discounted
+    p = _discounted(F.col("n"), discounts(_counts_of_counts(words))) / F.lit(float(tokens + 1))
+    frequent = F.col("n") >= WORD_SHARE * tokens
+    probabilities = [stored(words.select("w1", F.log10(p).alias("log_p"), F.col("n").alias("n_last"), frequent.alias("frequent")), "word-scores")]
+    log_unseen = float(np.log10(1 - words.agg(F.coalesce(F.sum(p), F.lit(0.0))).first()[0]))
+    weights = []
+    for length in range(2, order + 1):
+        names = _words(length)
+        context, shorter = names[:-1], names[1:]
+        grams = counts.where(F.col("length") == length).select(*names, "n")
+        totals = stored(
+            grams.groupBy(*context).agg(F.sum("n").alias("total")).withColumn("frequent", F.col("total") >= WORD_SHARE * tokens), "contexts"
+        )
+        factors = discounts(_counts_of_counts(grams))
+        lower = probabilities[-1].withColumn("lower", F.struct("log_p", "n_last"))
+        p = _discounted(F.col("n"), factors) / (F.col("total") + 1)
+        table = stored(
+            looked_up(looked_up(grams, totals, context, "total"), lower, shorter, "lower").select(
+                *names, F.log10(p).alias("log_p"), "lower.n_last", F.col("lower.log_p").alias("log_lower"),
+                (F.col("n") >= (NGRAM_SHARE if length == order else WORD_SHARE) * tokens).alias("frequent"),
+            ), "ngram-scores",
+        )
+        left, free = (1 - F.sum(F.pow(F.lit(10.0), F.col(c))) for c in ("log_p", "log_lower"))
+        weight = F.log10(left / F.greatest(free, F.lit(1e-12)))  # unseen words always leave something free
+        of_context = table.groupBy(*context).agg(weight.alias("log_weight"), F.count("*").alias("n"))
+        weights.append(stored(of_context.withColumn("frequent", F.col("n") >= WORD_SHARE * tokens), "backoff-weights"))
+        probabilities.append(table)
+    near = probabilities[-1].where("frequent").select(*_words(order), "log_p", "n_last").toPandas()
+    keys = ngram_keys(near[_words(order)].to_numpy(dtype=np.int64).T)
+    by_key = np.argsort(keys)
+    at_hand = keys[by_key], near["log_p"].to_numpy(dtype=float)[by_key], near["n_last"].to_numpy(dtype=np.int64)[by_key]
+    return KatzModel(probabilities, weights, at_hand, log_unseen, tokens, types)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -242,51 +207,63 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     that of single words with ``BASE_ADDED`` added to each count.  A null text counts as
     empty and has one token, its end.  An empty table gives no rows.
     """
-    order, total = len(model.log_p), model.tokens + BASE_ADDED * (model.types + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.ids, model.log_p, model.log_backoff, model.base_counts, np.log10((model.base_counts + BASE_ADDED) / total))
-    )
+    order, total = len(model.probabilities), model.tokens + BASE_ADDED * (model.types + 1)
+    shared = docs.sparkSession.sparkContext.broadcast(model.at_hand)
+    names = _words(order)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, log_p, log_backoff, counts, base = shared.value
+        known, log_p, n_last = shared.value
         for batch in batches:
-            rows = []
-            for text in batch.column(2):
-                found = token_ids(text.as_py(), ids, order)
-                score = _backed_off(ngram_keys(found, order, order), order, log_p, log_backoff).sum()
-                own = found[order - 1 :]
-                own = own[own != RARE]
-                rare = [w for w in text_words(text.as_py()) if w not in ids]
-                rows.append((len(found) - order + 1, int((counts[own] > 0).sum()), base[own].sum(), score, rare))
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)] if rows else [pa.array([], k) for k in kinds]
-            names = ["row", "id", "n_tokens", "n_known", "base_score", "score", "rare"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names)
+            for row, doc, text in zip(*batch.columns, strict=True):
+                grams = ngrams(token_hashes(text.as_py(), order), order, order)
+                keys = ngram_keys(grams)
+                at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
+                near = known[at] == keys if len(known) else np.zeros(len(keys), dtype=bool)
+                n, far = n_last[at[near]], grams[:, ~near]
+                # the first row has what is known of the text, the others one n-gram each
+                rest = far.shape[1]
+                sums = [len(keys), len(n), float(np.log10((n + BASE_ADDED) / total).sum()), float(log_p[at[near]].sum())]
+                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+                columns = [pa.array(np.full(rest + 1, row.as_py())), pa.array([doc.as_py()] + [None] * rest, doc.type)]
+                columns += [pa.array([x] + [None] * rest, k) for x, k in zip(sums, kinds, strict=True)]
+                mask = np.arange(rest + 1) == 0
+                columns += [pa.array(np.append(0, w), mask=mask) for w in far]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "id", "n_tokens", "n_known", "base_score", "score", *names])
 
     numbered = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")
     )
     kind = numbered.schema["id"].dataType.simpleString()
-    scored = numbered.mapInArrow(
-        run, f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>"
-    )
-    # one row per rare word; the first, or the only one, also carries what is known of its text
-    whole = F.struct("id", "n_tokens", "n_known", "base_score", "score")
-    events = scored.select("row", whole.alias("text"), F.posexplode_outer("rare").alias("at", "word")).select(
-        "row", F.when(F.coalesce("at", F.lit(0)) == 0, F.col("text")).alias("text"), F.col("word").isNotNull().alias("is_word"),
-        F.coalesce(F.when(F.col("word").isNotNull(), F.xxhash64("word")), F.col("row")).alias("hash"),
-    )
-    joined = events.join(model.rare_words, "hash", "left")
-    n = F.when(F.col("is_word"), F.coalesce("n", F.lit(0)))
-    sums = joined.groupBy("row").agg(
-        F.max("text").alias("text"),
-        F.coalesce(F.sum((n > 0).cast("long")), F.lit(0)).alias("n_known"),
-        F.coalesce(F.sum(F.log10((n + BASE_ADDED) / total)), F.lit(0.0)).alias("base_score"),
-        F.coalesce(F.sum(F.when(F.col("is_word"), F.coalesce("log_p", F.lit(model.log_unseen)))), F.lit(0.0)).alias("score"),
-    )
-    return sums.select(
-        "text.id", "text.n_tokens", *[(F.col(f"text.{c}") + F.col(c)).alias(c) for c in ("n_known", "base_score", "score")]
-    )
+    schema = f"row long, id {kind}, n_tokens long, n_known long, base_score double, score double, "
+    events = numbered.mapInArrow(run, schema + ", ".join(f"{w} long" for w in names))
+
+    def base(n: Column) -> Column:
+        return F.log10((n + BASE_ADDED) / total)
+
+    settled, waiting = [], events
+    for length in range(order, 0, -1):
+        table = model.probabilities[length - 1].withColumn("entry", F.struct("log_p", "n_last"))
+        if length == order:
+            table = table.where(~F.col("frequent"))  # the others are at hand
+        found = stored(looked_up(waiting, table, names[order - length :], "entry"), "ngrams-found")
+        seen = F.col("entry").isNotNull()
+        settled.append(found.where(seen | F.col("w1").isNull()).select(
+            "row", "id", "n_tokens", F.when(seen, 1).otherwise(F.col("n_known")).alias("n_known"),
+            F.when(seen, base(F.col("entry.n_last"))).otherwise(F.col("base_score")).alias("base_score"),
+            F.when(seen, F.coalesce("score", F.lit(0.0)) + F.col("entry.log_p")).otherwise(F.col("score")).alias("score"),
+        ))
+        waiting = found.where(~seen & F.col("w1").isNotNull()).drop("entry")
+        if length > 1:
+            weighted = looked_up(waiting, model.weights[length - 2], names[order - length : -1], "log_weight")
+            waiting = weighted.withColumn("score", F.coalesce("score", F.lit(0.0)) + F.coalesce("log_weight", F.lit(0.0))).drop("log_weight")
+    settled.append(waiting.select(
+        "row", "id", "n_tokens", F.lit(0).cast("long").alias("n_known"), base(F.lit(0)).alias("base_score"),
+        (F.coalesce("score", F.lit(0.0)) + model.log_unseen).alias("score"),
+    ))
+    return reduce(DataFrame.unionByName, settled).groupBy("row").agg(
+        F.max_by("id", "n_tokens").alias("id"), F.max("n_tokens").alias("n_tokens"),
+        *[F.sum(c).alias(c) for c in ("n_known", "base_score", "score")],
+    ).drop("row")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Document operators on small tables that the tests make up, with odd rows, against plain Python."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -174,15 +175,56 @@ def test_search_equals_scoring_every_item():
         assert sorted(i for i, _ in index.search(terms, 0.4)) == np.flatnonzero(scores >= 0.4).tolist()
 
 
-def test_katz_distribution_sums_to_one(spark):
+def katz_in_python(texts, order):
+    """Probability of an n-gram's last word, given the others, with every count kept."""
+    counts = [Counter() for _ in range(order + 1)]
+    for text in texts:
+        tokens = [None] * (order - 1) + text.split() + [None]
+        for end in range(order, len(tokens) + 1):
+            for length in range(1, order + 1):
+                counts[length][tuple(tokens[end - length : end])] += 1
+    factors = [katz.discounts(Counter(c.values())) for c in counts]
+    following = [{} for _ in counts]
+    for length in range(1, order + 1):
+        for gram in counts[length]:
+            following[length].setdefault(gram[:-1], []).append(gram)
+
+    def own(gram):
+        n = counts[len(gram)][gram]
+        factor = factors[len(gram)][n] if n <= katz.DISCOUNTED else 1
+        return n * factor / (sum(counts[len(gram)][g] for g in following[len(gram)][gram[:-1]]) + 1)
+
+    def probability(gram):
+        if gram in counts[len(gram)]:
+            return own(gram)
+        seen = following[len(gram)].get(gram[:-1], [])
+        left = 1 - sum(own(g) for g in seen)
+        if len(gram) == 1:
+            return left
+        return probability(gram[1:]) * left / (1 - sum(probability(g[1:]) for g in seen))
+
+    return probability
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_katz_distribution_sums_to_one_and_keeps_every_ngram(spark, monkeypatch, order):
     rng = np.random.default_rng(0)
-    docs = table(spark, [" ".join(f"w{x}" for x in rng.zipf(1.6, 40) % 30) for _ in range(60)])
-    for order in (1, 2, 3):
-        model = katz.train_katz(docs, order=order)
-        n = len(model.ids) + katz.FIRST_WORD
-        for context in ([katz.END] * (order - 1), [2, 3][: order - 1], [katz.RARE] * (order - 1)):
-            keys = [katz.ngram_keys(np.array([*context, w]), order, order)[0] for w in range(n)]
-            assert np.isclose((10 ** katz._backed_off(np.array(keys), order, model.log_p, model.log_backoff)).sum(), 1)
+    texts = [" ".join(f"w{x}" for x in rng.zipf(1.6, 40) % 30) for _ in range(60)]
+    probability = katz_in_python(texts, order)
+    words = [*sorted({w for t in texts for w in t.split()}), None, "unseen"]
+    for context in ([None, None], ["w1", "w2"], ["w2", "w29"], ["unseen", "w1"]):
+        assert np.isclose(sum(probability((*context[3 - order :], w)) for w in words), 1)
+    asked = [*texts[:20], "", "w1 unseen w2 w29 w28 w3", "unseen unseen"]
+    want = []
+    for text in asked:
+        tokens = [None] * (order - 1) + text.split() + [None]
+        want.append(sum(np.log10(probability(tuple(tokens[i : i + order]))) for i in range(len(tokens) - order + 1)))
+    for share in (1e-6, 0.02):  # what is sent to every task, or joined, has the same scores
+        monkeypatch.setattr(katz, "WORD_SHARE", share)
+        monkeypatch.setattr(katz, "NGRAM_SHARE", share)
+        rows = katz.score_texts(table(spark, asked), katz.train_katz(table(spark, texts), order=order)).orderBy("id").collect()
+        assert np.allclose([r.score for r in rows], want)
+        assert [r.n_known for r in rows[20:]] == [1, 6, 1]
 
 
 def test_language_codes_separate_languages():
