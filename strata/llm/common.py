@@ -23,6 +23,16 @@ def id_fold(doc_id: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % F.lit(folds)
 
 
+def with_row_key(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with a column ``row_key`` that differs in every row, also where ids repeat or are null.
+
+    Keys are ordered by id, nulls last.  They are stored with the rows, as numbering a
+    table again may give other numbers.
+    """
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
+    return stored(docs.withColumn("row_key", key), "keyed-rows")
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and return the table read back.
 

@@ -126,6 +126,14 @@ def test_line_pairs_are_verified_by_edit_distance(spark):
     assert 5 < len(near) < len(texts) - 3
 
 
+def test_lines_of_repeated_and_null_ids_stay_apart(spark):
+    rows = [(1, "a line of the first text"), (2, f"{PLAIN}\nsecond text"), (2, f"own words here\n{PLAIN}\nlast words"),
+            (None, f"{PLAIN}\nno id"), (None, f"nameless\n{PLAIN}\nfinal remark")]
+    texts = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = [line for r in texts for line in r.text.split("\n") if line]
+    assert sorted(kept) == sorted({line for _, t in rows for line in t.split("\n")})
+
+
 def test_line_fingerprint_is_the_majority_of_its_different_words(spark):
     line = "b a c a d e"
     row = line_dedup.line_fingerprints(table(spark, [line])).first()
