@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from strata.llm import (
     decontamination, katz, languages, line_dedup, pieces, quality_rules, quality_trees, sharding, simhash, token_counts,
 )
@@ -73,6 +74,14 @@ def test_simhash_fingerprint_and_groups(spark):
     assert {tuple(r) for r in links.collect()} == {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 2}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    other = "completely different words stand in this second text and nothing of it is repeated above"
+    rows = [(3, PLAIN), (3, PLAIN), (None, PLAIN), (None, other), (None, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_documents(spark, docs, "").collect()
+    assert len(kept) == 2 and {tuple(r) for r in kept} == {(3, PLAIN), (None, other)}
+
+
 def test_lines_keep_the_first_of_each_group(spark):
     near = PLAIN.replace("lazy", "tired")
     docs = table(spark, [f"{PLAIN}\n\nsecond line of one", f"own line here\n{PLAIN.upper()}!", near, None])
