@@ -13,10 +13,15 @@ the hottest group.  Results equal the plain window exactly.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import materialize, scratch_path
+
 
 def _with_block(df: DataFrame, block: Column) -> DataFrame:
     return df.withColumn("_block", block)
@@ -117,3 +122,30 @@ def with_neighbor_values(
         keyed = next_in_order(df, group, order, block, nxt=key)
     values = df.select(*group, F.col(order).alias(key), *[F.col(c).alias(f"{prefix}{c}") for c in columns])
     return keyed.join(values, [*group, key], "left")
+
+
+def with_positions(df: DataFrame, order: Sequence[str], group: Sequence[str] = (), name: str = "position") -> DataFrame:
+    """Add each row's place, from 0, among the rows of its ``group`` (or of the whole table) under ``order``.
+
+    The table is split into ranges of ``(group, order)`` and stored, so a row's number in
+    its range stands still.  Adding the rows of the earlier ranges, of which there is one
+    number per range and group, gives its place.  No task holds a whole group, and rows
+    equal in all of ``order`` are numbered in any order.  Nulls come first.
+    """
+    spark = df.sparkSession
+    keys = [*group, *order]
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
+    part = F.shiftright("_at", 33)  # Spark keeps the number of the partition in the upper bits
+    table = materialize(ranged, scratch_path(spark, "positions")).withColumn("_part", part)
+    parts = table.groupBy(*group, "_part").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    if group:
+        earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    else:
+        counts = sorted(parts.collect())  # one row per range
+        before = accumulate((n for _, n, _ in counts), initial=0)
+        rows = [(p, first, b) for (p, _, first), b in zip(counts, before)]
+        parts = spark.createDataFrame(rows, "_part long, _first long, _before long")
+    starts = parts.select(*[F.col(g).alias(f"_of_{g}") for g in group], F.col("_part").alias("_of"), (F.col("_before") - F.col("_first")).alias("_shift"))
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group], F.col("_part") == F.col("_of"))
+    return table.join(starts, same).select(*df.columns, (F.col("_at") + F.col("_shift")).alias(name))
