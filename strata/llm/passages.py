@@ -9,9 +9,10 @@ windows have the same anchor, the least of the shorter phrases inside, and neigh
 windows mostly share theirs.  Anchors are compared first, and only windows whose anchor is
 in several blocks are compared themselves.
 
-A block then compiles its recurring windows into Aho-Corasick automata, sharded so that
-each has a bounded number of patterns, and streams its documents through them.  They find
-every occurrence by the words themselves; all but the first in the corpus are taken out.
+A block then compiles the anchors of its recurring windows into Aho-Corasick automata,
+sharded so that each has a bounded number of phrases, and streams the text of its
+documents through them.  Around every phrase that they find, the windows which recur are
+told apart by their hashes; all but the first occurrence in the corpus are taken out.
 """
 
 from __future__ import annotations
@@ -33,8 +34,8 @@ WINDOW = 20
 PHRASE = 10
 #: Bytes of text in a block, on average.
 BLOCK_BYTES = 1 << 20
-#: Windows in one automaton; bounds its memory.
-PATTERNS = 40_000
+#: Phrases in one automaton; bounds its memory.
+PATTERNS = 20_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -48,61 +49,88 @@ def joined_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return result ^ result >> np.uint64(29)
 
 
-def window_hashes(words: list[bytes], window: int, phrase: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and anchor of every window of a text."""
+def phrase_hashes(words: list[bytes], window: int, phrase: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every window and of every phrase of a text that has a window at all."""
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words))
-    windows, phrases = joined_hashes(hashes, window), joined_hashes(hashes, phrase) * FACTOR
-    anchors = phrases[: len(windows)]
-    for i in range(1, window - phrase + 1):
-        anchors = np.minimum(anchors, phrases[i : i + len(windows)])
-    return windows.view(np.int64), anchors.view(np.int64)
+    windows = joined_hashes(hashes, window)
+    return windows, joined_hashes(hashes, phrase)[: len(windows) + window - phrase] * FACTOR if len(windows) else windows
 
 
 class Block:
     """The documents of one block in corpus order: by id, a null one last, and equal ids by text."""
 
     def __init__(self, table: pa.Table, window: int, phrase: int):
-        self.table = table.sort_by([("id", "ascending"), ("text", "ascending")])
+        self.table, self.window, self.phrase = table.sort_by([("id", "ascending"), ("text", "ascending")]), window, phrase
         self.words = [(t.as_py() or b"").split() for t in self.table["text"]]
-        found = [window_hashes(w, window, phrase) for w in self.words]
-        self.windows, self.anchors = (np.concatenate([f[i] for f in found]) for i in range(2))
-        #: document and first word of every window
-        self.doc = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
-        self.start = np.concatenate([np.arange(len(f[0])) for f in found])
+        found = [phrase_hashes(w, window, phrase) for w in self.words]
+        #: hash of every window, its document, and the place of its first word there
+        self.windows = np.concatenate([w for w, _ in found]).view(np.int64)
+        self.sizes = np.array([len(w) for w, _ in found])
+        self.doc = np.repeat(np.arange(len(found)), self.sizes)
+        self.start = np.arange(len(self.doc)) - np.repeat(np.cumsum(self.sizes) - self.sizes, self.sizes)
+        self.inside = window - phrase  # phrases in a window, less one
+        self.phrases = np.concatenate([p for _, p in found])
+        #: place of a window's first phrase among all phrases, as each document has a few more of them than windows
+        self.at = np.arange(len(self.doc)) + self.inside * (np.cumsum(self.sizes > 0) - 1)[self.doc]
+        anchors = self.phrases[self.at]
+        for i in range(1, self.inside + 1):
+            anchors = np.minimum(anchors, self.phrases[self.at + i])
+        self.anchors = anchors.view(np.int64)
+
+    def anchor_texts(self, places: np.ndarray) -> list[str]:
+        """The different anchors of the windows at the given places, with a blank on both sides."""
+        _, first = np.unique(self.anchors[places], return_index=True)
+        places = places[first]
+        anchors = self.anchors[places].view(np.uint64)
+        skipped = np.argmax(np.stack([self.phrases[self.at[places] + i] == anchors for i in range(self.inside + 1)]), axis=0)
+        starts = (self.start[places] + skipped).tolist()
+        return [as_text(self.words[d][s : s + self.phrase]) for d, s in zip(self.doc[places].tolist(), starts, strict=True)]
+
+
+def as_text(words: list[bytes]) -> str:
+    return f" {b' '.join(words).decode(errors='surrogateescape')} "
+
+
+def located(texts: list[str], phrases: list[str]) -> list[list[int]]:
+    """For every text, where one of the phrases ends."""
+    ends: list[list[int]] = [[] for _ in texts]
+    for i in range(0, len(phrases), PATTERNS):
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for phrase in phrases[i : i + PATTERNS]:
+            automaton.add_word(phrase)
+        automaton.make_automaton()
+        for text, own in zip(texts, ends, strict=True):
+            own += [end for end, _ in automaton.iter(text)]
+    return ends
 
 
-def recurring_patterns(block: Block, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each window that recurs in the block or stands in an earlier document ``elsewhere``, and which of the two."""
-    distinct, first, n = np.unique(block.windows, return_index=True, return_counts=True)
+def repeated_words(block: Block, elsewhere: np.ndarray) -> list[np.ndarray]:
+    """For every document of the block, which words are in a window that stands earlier, also in documents ``elsewhere``."""
+    distinct, first, number, n = np.unique(block.windows, return_index=True, return_inverse=True, return_counts=True)
     earlier = np.isin(distinct, elsewhere)
-    recurs = earlier | (n > 1)
-    return first[recurs], earlier[recurs]
-
-
-def repeated_words(block: Block, elsewhere: np.ndarray, window: int) -> list[np.ndarray]:
-    """For every document of the block, which words are in a window that stands earlier."""
-    numbers: dict[bytes, int] = {}
-    texts = [tuple(numbers.setdefault(w, len(numbers)) for w in words) for words in block.words]
-    repeated = [np.zeros(len(words) + 1, dtype=np.int32) for words in block.words]
-    places, earlier = recurring_patterns(block, elsewhere)
-    for at in range(0, len(places), PATTERNS):
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        seen = earlier[at : at + PATTERNS].tolist()
-        for i, place in enumerate(places[at : at + PATTERNS].tolist()):
-            start = int(block.start[place])
-            automaton.add_word(texts[block.doc[place]][start : start + window], i)
-        automaton.make_automaton()
-        for text, edges in zip(texts, repeated, strict=True):
-            ends = []
-            for end, i in automaton.iter(text):
-                if seen[i]:
-                    ends.append(end)
-                else:
-                    seen[i] = True  # the first occurrence stays
-            last = np.array(ends, dtype=np.int64)
-            np.add.at(edges, last + 1 - window, 1)
-            np.add.at(edges, last + 1, -1)
-    return [np.cumsum(edges[:-1]) > 0 for edges in repeated]
+    recurring = earlier | (n > 1)
+    stays = np.zeros(len(number), dtype=bool)
+    stays[first[~earlier]] = True
+    repeated = recurring[number] & ~stays
+
+    texts = [as_text(words) for words in block.words]
+    result = []
+    base = np.cumsum(block.sizes) - block.sizes
+    for i, ends in enumerate(located(texts, block.anchor_texts(first[recurring]) if len(first) else [])):
+        n_words = len(block.words[i])
+        edges = np.zeros(n_words + 1, dtype=np.int32)
+        if ends:
+            blanks = np.flatnonzero(np.frombuffer(texts[i].encode("utf-32-le", "surrogatepass"), dtype=np.uint32) == 32)
+            last = np.searchsorted(blanks, np.array(ends)) - 1  # the last word of each phrase
+            near = np.zeros(n_words + 2, dtype=np.int32)
+            np.add.at(near, np.maximum(last + 1 - block.window, 0), 1)
+            np.add.at(near, last + 2 - block.phrase, -1)
+            own = repeated[base[i] : base[i] + block.sizes[i]] & (np.cumsum(near)[: block.sizes[i]] > 0)
+            starts = np.flatnonzero(own)
+            edges[starts] += 1
+            edges[starts + block.window] -= 1
+        result.append(np.cumsum(edges[:-1]) > 0)
+    return result
 
 
 def without_repeated_passages(
@@ -138,7 +166,7 @@ def without_repeated_passages(
 
     def clean(table: pa.Table, elsewhere: pa.Table) -> pa.Table:
         block = Block(table, window, phrase)
-        repeated = repeated_words(block, elsewhere["hash"].to_numpy(), window)
+        repeated = repeated_words(block, elsewhere["hash"].to_numpy())
         kept = [b" ".join([w for w, r in zip(words, gone.tolist(), strict=True) if not r]) if gone.any() else b" ".join(words)
                 for words, gone in zip(block.words, repeated, strict=True)]
         return pa.table({
