@@ -4,18 +4,23 @@ The model file is a protocol buffer.  Its pieces, scores and normalizer settings
 read here and rebuilt as a tokenizers pipeline: the normalizer, the metaspace marker
 in place of spaces, the piece scores (a unigram lattice, or for a merge model the
 merge order that the scores stand for) and byte fallback for unknown characters.
-Batches are encoded on several threads.  Every text is also encoded by the
-sentencepiece library, and a row where the two differ is marked.
+Batches are encoded on several threads.  Where no piece continues past the end of a word,
+only words that are new to a worker go through the merges, and the ids of the others are
+remembered.  Every text is also encoded by the sentencepiece library, and a row where the
+two differ is marked.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +34,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
 #: Texts given to the encoder at once; bounds the memory of a task.
 BATCH_TEXTS = 256
+#: Characters of the words whose ids a Python worker remembers; the memory is emptied when full.
+REMEMBERED_CHARACTERS = 10_000_000
 UNIGRAM, MERGES = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
@@ -90,6 +97,15 @@ def merge_order(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
     return [(a, b) for *_, a, b in sorted(splits)]
 
 
+#: A word with the markers before it.
+WORDS = f"{MARKER}*[^{MARKER}]+|{MARKER}+"
+
+
+def encodes_by_word(model: PieceModel) -> bool:
+    """Whether no piece continues past the end of a word, so words can be encoded on their own."""
+    return not any(regex.search(f"[^{MARKER}]{MARKER}", text) for text, _, kind in model.pieces if kind == NORMAL)
+
+
 def build_tokenizer(model: PieceModel) -> Tokenizer:
     """The tokenizers pipeline that answers like the model."""
     unknown = next(i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN)
@@ -110,10 +126,8 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     if model.add_dummy_prefix:
         steps.append(normalizers.Prepend(MARKER))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
-    if not any(regex.search(f"[^{MARKER}]{MARKER}", text) for text, _, kind in model.pieces if kind == NORMAL):
-        # no piece continues past the end of a word, so words can be encoded, and remembered, on their own
-        words = Regex(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(words, "isolated")
+    if encodes_by_word(model):
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(WORDS), "isolated")
     tokenizer.decoder = decoders.Sequence(
         [decoders.ByteFallback(), decoders.Fuse(), decoders.Replace(MARKER, " ")]
         + [decoders.Strip(" ", 1, 0)] * model.add_dummy_prefix
@@ -129,10 +143,43 @@ def decode_pieces(tokenizer: Tokenizer, ids: list[list[int]]) -> list[str]:
     return tokenizer.decode_batch(ids, skip_special_tokens=False)
 
 
+class PieceEncoder:
+    """Encodes batches of texts with the rebuilt tokenizer."""
+
+    def __init__(self, model: PieceModel):
+        self.tokenizer, self.words = build_tokenizer(model), build_tokenizer(model)
+        self.words.normalizer = normalizers.Sequence([])  # words are taken from normalized texts
+        # user-defined pieces are cut out before words are
+        self.by_word = encodes_by_word(model) and not any(kind == USER_DEFINED for *_, kind in model.pieces)
+        self.remembered: dict[str, bytes] = {}
+        self.characters = 0
+        self.only_marks = not model.charsmap and not model.remove_extra_whitespaces
+        self.prefix = MARKER * model.add_dummy_prefix
+
+    def normalized(self, text: str) -> str:
+        if self.only_marks:  # much faster than the normalizer, which does the same
+            return (self.prefix + text).replace(" ", MARKER) if text else text
+        return self.tokenizer.normalizer.normalize_str(text)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of every text."""
+        if not self.by_word:
+            return [np.array(e.ids, dtype=np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self.characters > REMEMBERED_CHARACTERS:
+            self.remembered.clear()
+            self.characters = 0
+        split = [re.findall(WORDS, self.normalized(text)) for text in texts]
+        new = list(set().union(*split).difference(self.remembered))
+        self.characters += sum(map(len, new))
+        encoded = self.words.encode_batch_fast(new, add_special_tokens=False)
+        self.remembered.update((word, array("i", e.ids).tobytes()) for word, e in zip(new, encoded, strict=True))
+        return [np.frombuffer(b"".join(map(self.remembered.__getitem__, words)), dtype=np.int32) for words in split]
+
+
 @lru_cache(maxsize=2)
-def loaded(path: str) -> tuple[Tokenizer, SentencePieceProcessor]:
+def loaded(path: str) -> tuple[PieceEncoder, SentencePieceProcessor]:
     """Both encoders of a model file, kept for the life of a Python worker."""
-    return build_tokenizer(read_model(path)), SentencePieceProcessor(model_file=path)
+    return PieceEncoder(read_model(path)), SentencePieceProcessor(model_file=path)
 
 
 def encode_pieces(
@@ -148,21 +195,21 @@ def encode_pieces(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"], os.environ["RAYON_NUM_THREADS"] = "true", str(threads)
-        tokenizer, library = loaded(model)
+        encoder, library = loaded(model)
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH_TEXTS):
                 batch = whole.slice(start, BATCH_TEXTS)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
-                own = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+                own = encoder.encode(texts)
                 expected = library.encode(texts, num_threads=threads)
-                decoded = decode_pieces(tokenizer, own)
+                same = [np.array_equal(a, b) for a, b in zip(own, expected, strict=True)]
+                # equal ids need not be turned into a list a second time
+                decoded = decode_pieces(encoder.tokenizer, [b if s else a.tolist() for a, b, s in zip(own, expected, same, strict=True)])
+                sizes = np.array([len(a) for a in own], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32)), np.concatenate(own))
+                round_trip = [a == b for a, b in zip(decoded, texts, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0), pa.array(own, pa.list_(pa.int32())),
-                        pa.array(list(map(len, own)), pa.int32()),
-                        pa.array([a == b for a, b in zip(decoded, texts, strict=True)], pa.bool_()),
-                        pa.array([a == b for a, b in zip(own, expected, strict=True)], pa.bool_()),
-                    ],
+                    [batch.column(0), ids, pa.array(sizes), pa.array(round_trip, pa.bool_()), pa.array(same, pa.bool_())],
                     ["id", "ids", "n_tokens", "round_trip", "same_as_library"],
                 )
 
