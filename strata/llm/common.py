@@ -37,6 +37,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and return the table read back.
 
     Later steps then read files that every executor can reach, so a lost executor
-    costs a re-read and never the work before it.
+    costs a re-read and never the work before it.  The shuffle files of the write are
+    deleted when it ends, as nothing reads them again.
     """
-    return materialize(df, scratch_path(df.sparkSession, name))
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    try:
+        return materialize(df, scratch_path(df.sparkSession, name))
+    finally:
+        conf.set(setting, before)
