@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from strata.operators.ordered import with_positions
 from strata.operators.ranking import top_k
 
 
@@ -254,9 +255,23 @@ def frequency_listing(freq: DataFrame, order: str = "count_desc", n: int | None
                       event: str = "event", count: str = "cnt") -> DataFrame:
     """Events in one of four orders with their position, the first ``n`` or all.
 
-    With ``n`` the listing is a distributed top-n; without it a global sort.
+    With ``n`` the listing is a distributed top-n.  Without it positions come from sorted
+    ranges of the table, so no task sorts all events, and the rows are in any order.
     """
-    keys = FREQUENCY_ORDERS[order](event, count)
     if n is not None:
-        return top_k(freq, keys, n)
-    return freq.withColumn("position", F.row_number().over(Window.orderBy(*keys)).cast("int"))
+        return top_k(freq, FREQUENCY_ORDERS[order](event, count), n)
+    if order == "event_desc":
+        listed = with_positions(freq, [event])
+        return listed.withColumn("position", F.lit(listed.count()) - F.col("position"))
+    keys = {"event_asc": [event], "count_asc": [count, event], "count_desc": ["_less", event]}[order]
+    listed = with_positions(freq.withColumn("_less", -F.col(count)), keys).drop("_less")
+    return listed.withColumn("position", F.col("position") + 1)
+
+
+def listing_places(freq: DataFrame, event: str = "event", count: str = "cnt") -> DataFrame:
+    """``freq`` with each event's place in all four orders: ``{event}_up``, ``{event}_down``, ``{count}_up``, ``{count}_down``."""
+    placed = frequency_listing(freq, "event_asc", event=event, count=count).withColumnRenamed("position", f"{event}_up")
+    for order, name in (("count_asc", f"{count}_up"), ("count_desc", f"{count}_down")):
+        placed = frequency_listing(placed, order, event=event, count=count).withColumnRenamed("position", name)
+    down = (F.lit(placed.count() + 1) - F.col(f"{event}_up")).alias(f"{event}_down")
+    return placed.select(event, count, f"{event}_up", down, f"{count}_up", f"{count}_down")

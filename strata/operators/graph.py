@@ -8,9 +8,14 @@ a node declared by several records keeps the one with the smallest record id.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators import keyed
+from strata.operators.ordered import with_positions
+
 # A field is a decimal integer, optionally signed.
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
 # Leading or trailing white space of a record.
@@ -258,3 +263,40 @@ def parse_links(link_lines: DataFrame) -> DataFrame:
 def link_vertices(links: DataFrame) -> DataFrame:
     """Vertices of a link graph: every end of an edge, ``(node)``."""
     return links.select(F.col("src").alias("node")).unionByName(links.select(F.col("dst").alias("node"))).distinct()
+
+
+def numbered_links(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Number the vertices of a link graph: ``(names, numbers)``.
+
+    ``names`` is ``(node, name)``, numbered from 1 without gaps in the order of the names;
+    ``numbers`` has the edges ``(src, dst)`` as numbers.
+    """
+    placed = with_positions(link_vertices(links).withColumnRenamed("node", "name"), ["name"])
+    names = placed.select((F.col("position") + 1).alias("node"), "name")
+    ends = links
+    for end in ("src", "dst"):
+        ends = keyed.lookup(ends, end, names, "name", "node").drop(end).withColumnRenamed("node", end)
+    return names, ends.select("src", "dst")
+
+
+def list_algebra(nodes: DataFrame, head: int = 10) -> DataFrame:
+    """Combine the outgoing and incoming list of every declared node: ``(node, list_name, position, member)``.
+
+    The outgoing list is in record order, the incoming one has an entry per naming,
+    ascending.  ``common`` has the entries of the shorter list that the other holds,
+    ``merged`` all entries of both, ``appended`` the outgoing list and then the unseen
+    incoming nodes, and ``slice`` the first ``head`` entries of that.  Lists stay flat, so a
+    node that all others name is no row of its own.
+    """
+    out = nodes.select("node", F.posexplode("neighbors").alias("pos", "member")).withColumn("pos", F.col("pos").cast("long"))
+    named = out.select(F.col("member").alias("node"), F.col("node").alias("member"))
+    incoming = named.join(nodes.select("node"), "node", "left_semi").withColumn("pos", F.col("member"))
+    common = with_positions(keyed.keyed_intersection(out, incoming, "node"), ["member"], ["node"], "pos")
+    appended = keyed.keyed_append_unique(out, incoming, "node")
+    lists = {
+        "common": common, "merged": keyed.keyed_merge(out, incoming, "node"), "appended": appended,
+        "slice": keyed.keyed_slice(appended, "node", start=0, end=head - 1),
+    }
+    return reduce(DataFrame.unionByName, [
+        rows.select("node", F.lit(name).alias("list_name"), F.col("pos").alias("position"), "member") for name, rows in lists.items()
+    ])

@@ -2,8 +2,8 @@
 unseen members and positional slices.
 
 A list is the rows sharing a key, ordered by ``pos``.  Operations are joins and
-aggregates on (key, member) or windows per key, so long lists spread over tasks
-by key and member rather than sitting in one row.
+aggregates on (key, member), and positions come from sorted ranges of all lists, so a
+long list is spread over many tasks and never sits in one row.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.ordered import with_positions
+
 
 def keyed_intersection(left: DataFrame, right: DataFrame, key: str = "key", member: str = "member") -> DataFrame:
     """Members common to the two lists of each key: ``(key, member)``.
@@ -39,8 +41,7 @@ def keyed_merge(left: DataFrame, right: DataFrame, key: str = "key", member: str
     both = left.select(key, member).unionByName(right.select(key, member))
     if distinct:
         both = both.distinct()
-    w = Window.partitionBy(key).orderBy(member)
-    return both.select(key, (F.row_number().over(w) - 1).cast("long").alias("pos"), member)
+    return with_positions(both, [member], [key], "pos").select(key, "pos", member)
 
 
 def keyed_append_unique(base: DataFrame, new: DataFrame, key: str = "key", member: str = "member",
@@ -52,10 +53,9 @@ def keyed_append_unique(base: DataFrame, new: DataFrame, key: str = "key", membe
     """
     first = new.groupBy(key, member).agg(F.min(pos).alias("_arrival"))
     unseen = first.join(base.select(key, member), [key, member], "left_anti")
-    offsets = base.groupBy(key).agg(F.max(pos).alias("_last"))
-    w = Window.partitionBy(key).orderBy("_arrival")
-    appended = unseen.join(offsets, key, "left").select(
-        key, (F.coalesce(F.col("_last"), F.lit(-1)) + F.row_number().over(w)).cast("long").alias(pos), member
+    offsets = base.groupBy(key).agg((F.max(pos) + 1).alias("_next"))
+    appended = with_positions(unseen, ["_arrival"], [key], "_place").join(offsets, key, "left").select(
+        key, (F.coalesce(F.col("_next"), F.lit(0)) + F.col("_place")).cast("long").alias(pos), member
     )
     return base.select(key, pos, member).unionByName(appended)
 
@@ -67,3 +67,18 @@ def keyed_slice(df: DataFrame, key: str = "key", pos: str = "pos", start: int |
         w = Window.partitionBy(key).orderBy(F.col(pos).desc())
         return df.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= last_n).drop("_r")
     return df.where(F.col(pos).between(start, end))
+
+
+def lookup(rows: DataFrame, key: str, table: DataFrame, table_key: str, value: str, share: float = 1e-4) -> DataFrame:
+    """``rows`` with the ``value`` that ``table`` has for their ``key``; rows without one are dropped.
+
+    Keys with at least ``share`` of all rows would crowd single tasks of a join.  There are
+    at most ``1 / share`` of them, so their part of the table is sent to every task.
+    """
+    counts = rows.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    total = rows.count()
+    crowded = F.broadcast(counts.where(F.col("_n") >= F.lit(share * total)).select("_key"))
+    entries = table.select(F.col(table_key).alias("_key"), value)
+    near = F.broadcast(entries.join(crowded, "_key", "left_semi"))
+    keyed = rows.withColumn("_key", F.col(key))
+    return keyed.join(near, "_key").unionByName(keyed.join(crowded, "_key", "left_anti").join(entries, "_key")).drop("_key")

@@ -378,3 +378,64 @@ def link_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_component_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of weak components of the link graph, the largest one's size, vertices."""
     return components.component_summary(link_components(spark, tables_dir))
+
+
+def keyed_list_algebra(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each node's links in both directions combined: mutual ones, all, the outgoing ones extended, and the first ten."""
+    nodes, _ = node_records(spark, tables_dir)
+    return graph.list_algebra(nodes)
+
+
+KEYED_LIST_ALGEBRA_SQL = f"""WITH {RECORDS_SQL},
+o AS (SELECT node, unnest(neighbors) AS member, generate_subscripts(neighbors, 1) - 1 AS pos FROM kept),
+i AS (SELECT member AS node, node AS member FROM o WHERE member IN (SELECT node FROM kept)),
+size AS (
+  SELECT node, (SELECT count(*) FROM o WHERE o.node = kept.node) AS n_out, (SELECT count(*) FROM i WHERE i.node = kept.node) AS n_in
+  FROM kept
+),
+common AS (
+  SELECT node, member FROM o JOIN size USING (node) WHERE n_out < n_in AND (node, member) IN (SELECT (node, member) FROM i)
+  UNION ALL
+  SELECT node, member FROM i JOIN size USING (node) WHERE n_out >= n_in AND (node, member) IN (SELECT (node, member) FROM o)
+),
+merged AS (SELECT node, member FROM o UNION ALL SELECT node, member FROM i),
+unseen AS (SELECT DISTINCT node, member FROM i WHERE (node, member) NOT IN (SELECT (node, member) FROM o)),
+appended AS (
+  SELECT node, pos, member FROM o
+  UNION ALL
+  SELECT node, n_out + row_number() OVER (PARTITION BY node ORDER BY member) - 1, member FROM unseen JOIN size USING (node)
+)
+SELECT node, 'common' AS list_name, row_number() OVER (PARTITION BY node ORDER BY member) - 1 AS position, member FROM common
+UNION ALL SELECT node, 'merged', row_number() OVER (PARTITION BY node ORDER BY member) - 1, member FROM merged
+UNION ALL SELECT node, 'appended', pos, member FROM appended
+UNION ALL SELECT node, 'slice', pos, member FROM appended WHERE pos < 10"""
+
+
+def convert_link_graph_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The string-named link graph with numbered vertices: ``(node, name, neighbors)``.
+
+    With ``output``: ``lines`` has a text line per vertex, the node and its neighbours;
+    ``names`` the table of numbers and names; and ``graph_records.parquet`` the lines as the
+    table that the rank jobs read, so they run with ``output`` as their folder of tables.
+    """
+    names, edges = graph.numbered_links(graph.parse_links(read_table(spark, tables_dir, "link_lines")))
+    targets = edges.groupBy(F.col("src").alias("node")).agg(F.array_sort(F.collect_list("dst")).alias("neighbors"))
+    result = names.join(targets, "node", "left").select(
+        "node", "name", F.coalesce("neighbors", F.array().cast("array<bigint>")).alias("neighbors")
+    )
+    if output:
+        stored = os.path.join(output, "vertices")
+        write_records(result, stored)
+        result = spark.read.parquet(stored)
+        lines = result.select("node", F.concat_ws(" ", F.col("node").cast("string"), F.col("neighbors").cast("array<string>")).alias("line"))
+        lines.select("line").write.mode("overwrite").text(os.path.join(output, "lines"))
+        write_records(lines.withColumnRenamed("node", "record_id"), os.path.join(output, "graph_records.parquet"))
+        write_records(result.select("node", "name"), os.path.join(output, "names"))
+    return result
+
+
+CONVERT_LINK_GRAPH_SQL = r"""WITH f AS (SELECT string_split(coalesce(line, ''), chr(9)) AS f FROM link_lines),
+e AS (SELECT DISTINCT f[1] AS src, unnest(f[2:]) AS dst FROM f WHERE len(f) > 1),
+v AS (SELECT name, row_number() OVER (ORDER BY name) AS node FROM (SELECT src AS name FROM e UNION SELECT dst FROM e))
+SELECT v.node, v.name, coalesce(list(t.node ORDER BY t.node) FILTER (t.node IS NOT NULL), []) AS neighbors
+FROM v LEFT JOIN e ON e.src = v.name LEFT JOIN v t ON t.name = e.dst GROUP BY ALL"""

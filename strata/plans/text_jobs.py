@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import association, text
+from strata.operators import association, frequency, text, vectors
 from strata.operators.ranking import top_k, top_k_per_group, top_scored
 from strata.session import read_table, scratch_path
 from strata.sources.corpus import distinct_lines
@@ -183,6 +183,40 @@ SELECT position::INT AS position, path, score FROM (
 ) WHERE position <= 10"""
 
 
+def frequency_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trimmed term with its count and its place in the listings by term and by count, up and down."""
+    return frequency.listing_places(text.word_count(corpus(spark, tables_dir)), "term", "cnt")
+
+
+FREQUENCY_LISTING_SQL = f"""WITH {LINES_SQL}, c AS (SELECT term, count(*) AS cnt FROM flat GROUP BY term)
+SELECT term, cnt, row_number() OVER (ORDER BY term) AS term_up, row_number() OVER (ORDER BY term DESC) AS term_down,
+       row_number() OVER (ORDER BY cnt, term) AS cnt_up, row_number() OVER (ORDER BY cnt DESC, term) AS cnt_down
+FROM c"""
+
+
+def similar_files_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """For every file, the ``k`` other files whose term counts have the largest cosine."""
+    counts = text.term_frequency_per_file(corpus(spark, tables_dir))
+    return vectors.most_similar(counts, k, "path", "term", "cnt").select(
+        F.col("id").alias("path"), "position", F.col("other").alias("other_path"), "cosine"
+    )
+
+
+SIMILAR_FILES_SQL = f"""WITH {LINES_SQL}, tf AS (SELECT path, term, count(*)::DOUBLE AS cnt FROM flat GROUP BY ALL),
+n AS (SELECT path, sqrt(sum(cnt * cnt)) AS norm FROM tf GROUP BY path),
+p AS (
+  SELECT a.path, b.path AS other_path, sum(a.cnt * b.cnt) AS dot
+  FROM tf a JOIN tf b ON a.term = b.term AND a.path <> b.path GROUP BY ALL
+),
+c AS (
+  SELECT p.path, other_path, dot / (x.norm * y.norm) AS cosine
+  FROM p JOIN n x ON x.path = p.path JOIN n y ON y.path = other_path
+)
+SELECT path, position::INT AS position, other_path, cosine FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY cosine DESC, other_path DESC) AS position FROM c
+) WHERE position <= 5"""
+
+
 def cooccurrence_pairs_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Ordered pairs of terms at most two positions apart in a line, with counts.
 

@@ -25,6 +25,17 @@ n AS (SELECT path, "offset", sqrt(sum(tf * tf)) AS norm FROM p GROUP BY ALL)
 SELECT p.path, p."offset", p.term, p.tf / n.norm AS value, n.norm FROM p JOIN n USING (path, "offset")"""
 
 
+def file_vector_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of the unit-length line vectors of each file, with the number of lines that hold each term."""
+    return line_vector_normalize(spark, tables_dir).groupBy("path", "term").agg(
+        F.sum("value").alias("value"), F.count(F.lit(1)).alias("n_lines")
+    )
+
+
+FILE_VECTOR_SUM_SQL = f"""WITH v AS ({LINE_VECTOR_NORMALIZE_SQL})
+SELECT path, term, sum(value) AS value, count(*) AS n_lines FROM v GROUP BY ALL"""
+
+
 def next_lines(lines: DataFrame) -> DataFrame:
     """Every line with the offset of the next line of its file: ``(path, offset, next_offset)``.
 

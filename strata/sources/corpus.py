@@ -7,10 +7,11 @@ is always part of the key.  A line delivered twice is the same line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.ordered import running_sum
+
 LINE_KEY = ["path", "offset"]
 
 
@@ -28,34 +29,32 @@ def distinct_lines(corpus: DataFrame) -> DataFrame:
 
 
 def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read text files line by line as ``(path, offset, line)``.
+    """Read text files line by line as ``(path, offset, line)``; folders are read with all below them.
 
-    ``offset`` is the UTF-8 byte offset of the line start, as a Hadoop text reader
-    gives it.  Each file is read whole in one task (``wholetext``), split on LF and
-    numbered with a running sum of byte lengths, so no ordering is lost and nothing
-    passes through the driver.  A file must fit in one row.  A trailing CR is
-    removed from each line, as CRLF files are read.
+    ``offset`` is the number of bytes before the line in its file.  LF, CR and CR LF end a
+    line and are no part of it; the last one starts no further line.  Large files are read
+    in several splits: bytes are summed inside each, and a file's earlier splits are added,
+    so the offsets don't depend on how it was divided.  A file without LF is one split.
     """
-    files = (
-        spark.read.text(paths, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    )
-    pieces = files.select(
-        "path",
-        F.split(F.col("text"), "\n").alias("parts"),
-        F.col("text").endswith("\n").alias("ends_with_lf"),
+    pieces = spark.read.option("recursiveFileLookup", "true").text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("piece"), "value",
     )
-    exploded = pieces.select(
-        "path",
-        "ends_with_lf",
-        F.size("parts").alias("n_parts"),
-        F.posexplode("parts").alias("i", "line"),
-    ).where(~(F.col("ends_with_lf") & (F.col("i") == F.col("n_parts") - 1)))
-    # a line starts after the bytes of every earlier line and its LF; the window
-    # groups by file, which was already the unit of one task
-    earlier = Window.partitionBy("path").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    return exploded.select(
-        "path",
-        F.coalesce(F.sum(F.octet_length("line") + F.lit(1)).over(earlier), F.lit(0)).cast("long").alias("offset"),
-        F.regexp_replace(F.col("line"), "\r$", "").alias("line"),
+    # a CR right before the LF, or before the end of the file, ends the piece's last line
+    ended = F.col("value").endswith("\r")
+    body = F.when(ended, F.expr("left(value, length(value) - 1)")).otherwise(F.col("value"))
+    lines = pieces.select("path", "split", "piece", ended.alias("ended"), F.split(body, "\r").alias("lines")).select(
+        "path", "split", "piece", "ended", F.size("lines").alias("n"), F.posexplode("lines").alias("i", "line")
     )
+    ends = F.when(F.col("ended") & (F.col("i") == F.col("n") - 1), 2).otherwise(1)
+    sized = lines.select("path", "split", F.struct("piece", "i").alias("place"), "line", (F.octet_length("line") + ends).cast("long").alias("bytes"))
+    summed = running_sum(sized, ["path"], "place", "bytes", F.col("split"), "upto")
+    return summed.select("path", (F.col("upto") - F.col("bytes")).alias("offset"), "line")
+
+
+def path_below(path: str, folder: str, spark: SparkSession) -> Column:
+    """The part of a file's path below ``folder``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).resolvePath(root).toUri().getPath()
+    inner = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.substr(inner, F.lit(len(found.rstrip("/")) + 2))

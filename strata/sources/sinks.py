@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -50,14 +50,20 @@ def write_records(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
-def read_records(spark, path: str, columns: Sequence[str] | None = None, limit: int | None = None) -> DataFrame:
-    """Read a record table written by :func:`write_records` (files starting ``_`` are skipped)."""
+def read_records(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, limit: int | None = None, with_place: bool = False
+) -> DataFrame:
+    """Read a file of typed records, or a folder of them without those named with a leading underscore or dot.
+
+    ``columns`` may name the keys or the values alone, and ``limit`` asks for the first
+    records in the order of files and rows.  ``with_place`` adds that order as ``place``.
+    """
+    place = F.struct(F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
     df = spark.read.parquet(path)
-    if columns:
-        df = df.select(*columns)
+    df = df.select(*(columns or df.columns), place.alias("place"))
     if limit is not None:
-        df = df.limit(limit)
-    return df
+        df = df.orderBy("place").limit(limit)
+    return df if with_place else df.drop("place")
 
 
 def last_value_per_key(df: DataFrame, key: Sequence[str], order: str) -> DataFrame:
