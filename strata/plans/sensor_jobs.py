@@ -9,12 +9,15 @@ residual rotation, and gives each recording the first verdict rule that holds.
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import sensors
+from strata.operators.ordered import with_positions
 from strata.session import materialize, read_table, scratch_path
+from strata.sources.recordings import recording_files
 
 PARAMETERS = {"tilt_ok": 5.0, "drift_warn": 15.0, "yaw_floor": 25.0}
 
@@ -122,10 +125,9 @@ def metrics(s: DataFrame) -> DataFrame:
     )
 
 
-def frame_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The verdict and deciding metrics of every listed recording that loads."""
-    m = metrics(checked_samples(spark, tables_dir))
-    return m.select(
+def verdicts(s: DataFrame) -> DataFrame:
+    """The verdict and deciding metrics of every recording of a table of samples."""
+    return metrics(s).select(
         "sequence",
         sensors.verdict(**PARAMETERS).alias("verdict"),
         "tilt_deg",
@@ -135,6 +137,11 @@ def frame_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def frame_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The verdict and deciding metrics of every listed recording that loads."""
+    return verdicts(checked_samples(spark, tables_dir))
+
+
 def failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed recordings that fail to load: ``(list_name, sequence, status)``."""
     return recording_inventory(spark, tables_dir).where(F.col("status") != "ok").select(
@@ -247,37 +254,92 @@ def imu_smoothed_alignment(
     return sensors.apply_rotation(features, rotation, sensors.gravity_tilt(features), tilt_gate)
 
 
-def grouped_split(spark: SparkSession, tables_dir: str, val_ratio: float = 0.12, seed: int = 42) -> DataFrame:
-    """Hold out whole recordings for validation within groups, reproducibly by seed.
+def imu_rotor_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift that remains when the constant rotation is fitted over the whole recording instead of its first sample."""
+    return sensors.rotor_fit(samples(spark, tables_dir))
+
 
-    The group is the name up to its last underscore.  Within a group of size g the
-    recordings are ordered by a seeded hash and the first ``min(g - 1,
-    ceil(val_ratio * g))`` go to validation, so every group keeps a training
-    recording.  If no group can spare one, about ``val_ratio`` of all recordings
-    (at least one when there are two or more) are held out by the same hash.
+def repair_recordings_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Give the attitude of frame-inconsistent recordings the axis remap it lacks, and check them again.
+
+    ``(sequence, verdict, remap, new_tilt_deg, new_verdict)`` of every checked recording.
+    With ``output``, the samples of all of them are written with the new attitude.
     """
-    names = recording_inventory(spark, tables_dir).where(F.col("status") == "ok").select("sequence").distinct()
-    keyed = names.select(
-        "sequence",
-        F.when(F.col("sequence").contains("_"), F.regexp_extract("sequence", r"^(.*)_[^_]*$", 1))
-        .otherwise(F.col("sequence"))
-        .alias("group_name"),
-        F.md5(F.concat(F.lit(f"{seed}:"), F.col("sequence"))).alias("h"),
+    s = checked_samples(spark, tables_dir)
+    work = scratch_path(spark, "repair")
+    checked = materialize(verdicts(s), os.path.join(work, "verdicts"))
+    tilted = s.join(checked.where("verdict = 'FRAME-INCONSISTENTE'").select("sequence"), "sequence", "left_semi")
+    features = materialize(sensors.global_frame(tilted), os.path.join(work, "features"))
+    sums = sensors.rotation_sums(sensors.second_difference_targets(tilted, features), features)
+    remaps = materialize(sensors.best_remap(sums).where(F.col("remap") != sensors.NO_REMAP), os.path.join(work, "remaps"))
+    if output:
+        sensors.remap_attitude(s, remaps).write.mode("overwrite").parquet(output)
+    changed = tilted.join(remaps.select("sequence"), "sequence", "left_semi")
+    again = verdicts(sensors.remap_attitude(changed, remaps)).select(
+        "sequence", F.col("tilt_deg").alias("new_tilt_deg"), F.col("verdict").alias("new_verdict"), F.lit(True).alias("changed")
+    )
+    return checked.join(remaps, "sequence", "left").join(again, "sequence", "left").select(
+        "sequence", "verdict", F.coalesce("remap", F.lit(sensors.NO_REMAP)).alias("remap"),
+        F.when(F.col("changed"), F.col("new_tilt_deg")).otherwise(F.col("tilt_deg")).alias("new_tilt_deg"),
+        F.coalesce("new_verdict", "verdict").alias("new_verdict"),
     )
-    w = Window.partitionBy("group_name")
-    ranked = keyed.withColumn("_pos", F.row_number().over(w.orderBy("h", "sequence"))).withColumn(
-        "_size", F.count(F.lit(1)).over(w)
+
+
+def check_recording_folders_job(
+    spark: SparkSession, root: str, listed: DataFrame | None = None, output: str | None = None
+) -> DataFrame:
+    """The frame check of recordings stored as ``<root>/<name>/processed/data.csv``.
+
+    ``(sequence, status, missing_columns, n_samples, verdict)`` for every recording named by
+    ``listed``, a table of list lines, or for every folder without one.  Recordings without
+    a file or with columns missing are reported, and the others are checked all the same.
+    With ``output``, a JSON report of parameters, verdicts and failures is written.
+    """
+    files, measured = recording_files(spark, root)
+    files = materialize(files, scratch_path(spark, "recording-files"))
+    names = files.select("sequence") if listed is None else sensors.listed_names(listed).select("sequence").distinct()
+    status = F.when(F.col("missing_columns").isNull(), "missing").when(F.size("missing_columns") > 0, "missing_columns").otherwise("ok")
+    found = names.join(files, "sequence", "left").select(
+        "sequence", status.alias("status"), F.coalesce("missing_columns", F.array().cast("array<string>")).alias("missing_columns"),
+        F.coalesce("n_samples", F.lit(0)).cast("long").alias("n_samples"),
+    )
+    sound = materialize(
+        measured.join(found.where("status = 'ok'").select("sequence"), "sequence", "left_semi"), scratch_path(spark, "recordings")
+    )
+    results = found.join(verdicts(sound).select("sequence", "verdict"), "sequence", "left")
+    if output:
+        stored = os.path.join(output, "results")
+        results.write.mode("overwrite").parquet(stored)
+        results = spark.read.parquet(stored)
+        write_report(report_rows(results.where("status = 'ok'"), results.where("status <> 'ok'")), os.path.join(output, "report"))
+    return results
+
+
+def grouped_split(spark: SparkSession, tables_dir: str, val_ratio: str = "0.12", seed: int = 42) -> DataFrame:
+    """Hold out whole recordings for validation within groups, reproducibly by seed.
+
+    Recordings named by a list of test recordings are ``test``.  The others are grouped by
+    their names up to the last underscore.  In a group of n they are ordered by a seeded
+    hash and the first ``min(n - 1, ceil(val_ratio * n))`` go to ``val``, so every group
+    keeps one in ``train``.  If all groups have one recording only, they count as one group
+    for this.  ``val_ratio`` is a decimal number given as text, so that it is exact.
+    """
+    named = recording_inventory(spark, tables_dir).where(F.col("status") == "ok").groupBy("sequence").agg(
+        F.max(F.col("list_name").startswith("list_test")).alias("test")
     )
-    quota = F.least(F.col("_size") - 1, F.ceil(F.col("_size") * F.lit(val_ratio)))
-    grouped = ranked.select("sequence", "group_name", "h", (F.col("_pos") <= quota).alias("val"))
-    if grouped.where("val").limit(1).count():
-        return grouped.select("sequence", "group_name", F.when(F.col("val"), "val").otherwise("train").alias("split"))
-    total = names.count()
-    k = max(1, round(val_ratio * total)) if total >= 2 else 0
-    chosen = keyed.orderBy("h", "sequence").limit(k).select("sequence", F.lit(True).alias("val"))
-    return keyed.join(chosen, "sequence", "left").select(
-        "sequence", "group_name", F.when(F.col("val"), "val").otherwise("train").alias("split")
+    group = F.when(F.col("sequence").contains("_"), F.regexp_extract("sequence", r"^(.*)_[^_]*$", 1)).otherwise(F.col("sequence"))
+    order = F.md5(F.concat(F.lit(f"{seed}:"), F.col("sequence")))
+    keyed = materialize(named.select("sequence", "test", group.alias("group_name"), order.alias("h")), scratch_path(spark, "split"))
+    others = keyed.where(~F.col("test"))
+    alone = others.groupBy("group_name").count().where("count > 1").isEmpty()
+    unit = F.lit("") if alone else F.col("group_name")
+    placed = with_positions(others.withColumn("unit", unit), ["h", "sequence"], ["unit"])
+    sizes = placed.groupBy("unit").agg(F.count(F.lit(1)).alias("n"))
+    quota = F.least(F.col("n") - 1, F.ceil(F.col("n") * F.lit(Decimal(val_ratio))))
+    split = placed.join(sizes, "unit").select(
+        "sequence", "group_name", F.when(F.col("position") < quota, "val").otherwise("train").alias("split")
     )
+    return split.unionByName(keyed.where("test").select("sequence", "group_name", F.lit("test").alias("split")))
 
 
 def _qmul_sql(a: str, b: str, conj_b: bool = False) -> list[str]:

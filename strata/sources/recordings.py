@@ -2,34 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.ordered import with_positions
 from strata.operators.sensors import MEASUREMENTS
+from strata.session import materialize, scratch_path
+from strata.sources.corpus import text_lines
 
+#: Columns that a recording file must have, in any order.
+COLUMNS = ["time", *MEASUREMENTS]
 
-def read_recordings(spark: SparkSession, root: str) -> DataFrame:
-    """All recordings under ``root`` as one samples table.
 
-    Output ``(sequence, sample_no, time, <17 measurements>)``.  Each file is read
-    whole in one task, so its row order is the sample order, and its columns are
-    resolved from that file's own header.  A column the header lacks is null in
-    every row, which :func:`strata.operators.sensors.recording_inventory` reports
-    as ``missing_columns``.
+def recording_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """All recordings under ``root`` as ``(headers, samples)``.
+
+    ``headers`` is ``(sequence, missing_columns, n_samples)``, one row per file.  ``samples``
+    is ``(sequence, sample_no, time, <17 measurements>)``; a column that a file's own header
+    lacks is null in all its rows, and so is a cell that is no number.  Samples are
+    numbered from 0 in file order.  Files are read by split, so a long recording is no
+    single row, and a broken file has no effect on others.
     """
-    files = spark.read.text(f"{root.rstrip('/')}/*/processed/data.csv", wholetext=True).select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/processed/data\.csv$", 1).alias("sequence"),
-        F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n").alias("rows"),
-    )
-    headed = files.select(
-        "sequence", F.split(F.get(F.col("rows"), 0), ",").alias("header"), F.posexplode("rows").alias("i", "row")
-    ).where(F.col("i") > 0)
-    fields = headed.select(
-        "sequence", (F.col("i") - 1).cast("long").alias("sample_no"), "header", F.split("row", ",").alias("f")
+    lines = text_lines(spark, f"{root.rstrip('/')}/*/processed/data.csv").select(
+        F.regexp_extract("path", r"/([^/]+)/processed/data\.csv$", 1).alias("sequence"), "offset", "line"
     )
+    lines = materialize(lines, scratch_path(spark, "recording-lines"))
+    names = F.transform(F.split("line", ","), lambda c: F.trim(c))
+    headers = lines.where("offset = 0").select("sequence", names.alias("header"))
+    rows = with_positions(lines.where("offset > 0 and line <> ''"), ["offset"], ["sequence"], "sample_no")
+    counts = rows.groupBy("sequence").agg(F.count(F.lit(1)).alias("n_samples"))
+    missing = F.array_sort(F.array_except(F.array(*map(F.lit, COLUMNS)), "header")).alias("missing_columns")
+    summary = headers.join(counts, "sequence", "left").select("sequence", missing, F.coalesce("n_samples", F.lit(0)).cast("long").alias("n_samples"))
 
-    def column(name: str, kind: str):
-        at = F.array_position(F.col("header"), F.lit(name))
-        return F.when(at > 0, F.get(F.col("f"), (at - 1).cast("int"))).cast(kind).alias(name)
+    def column(name: str, kind: str) -> Column:
+        at = F.array_position("header", F.lit(name)).cast("int")
+        return F.when(at > 0, F.get("cells", at - 1)).try_cast(kind).alias(name)
 
-    return fields.select("sequence", "sample_no", column("time", "long"), *[column(c, "double") for c in MEASUREMENTS])
+    cells = rows.join(headers, "sequence").select("sequence", "sample_no", "header", F.split("line", ",").alias("cells"))
+    return summary, cells.select("sequence", "sample_no", column("time", "long"), *[column(c, "double") for c in MEASUREMENTS])
+
+
+def read_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """The samples of all recordings under ``root``; see :func:`recording_files`."""
+    return recording_files(spark, root)[1]
