@@ -24,13 +24,18 @@ def id_fold(doc_id: str, folds: int) -> Column:
 
 
 def with_row_key(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with a column ``row_key`` that differs in every row, also where ids repeat or are null.
+    """``(row_key, row)``: every row as a struct, so its columns clash with no other, under a key of its own.
 
-    Keys are ordered by id, nulls last.  They are stored with the rows, as numbering a
-    table again may give other numbers.
+    Keys differ also where ids repeat or are null, and are ordered by id, nulls last.  They
+    are stored with the rows, as numbering a table again may give other numbers.
     """
     key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
-    return stored(docs.withColumn("row_key", key), "keyed-rows")
+    return stored(docs.select(key.alias("row_key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")), "keyed-rows")
+
+
+def without_rows(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of :func:`with_row_key` whose key is not in the column ``id`` of ``rejected``, with their own columns."""
+    return keyed.join(rejected.select(F.col("id").alias("row_key")), "row_key", "left_anti").select("row.*")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

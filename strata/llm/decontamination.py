@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.common import documents
+from strata.llm.common import documents, with_row_key, without_rows
 from strata.session import read_table
 
 SHINGLE_WORDS = 5
@@ -241,9 +241,12 @@ def question_and_answer(benchmark: DataFrame, text_col: str = "text") -> DataFra
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item was found; all columns stay."""
-    found = contaminated(docs, question_and_answer(benchmark)).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The rows in which no benchmark item was found; all columns stay.
+
+    Rows are judged one by one, also where ids repeat or are null.  Null texts stay.
+    """
+    keyed = with_row_key(docs)
+    return without_rows(keyed, contaminated(keyed, question_and_answer(benchmark), "row_key", "row.text"))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
