@@ -36,8 +36,9 @@ def text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     in several splits: bytes are summed inside each, and a file's earlier splits are added,
     so the offsets don't depend on how it was divided.  A file without LF is one split.
     """
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))  # Spark leaves a plus sign as it is
     pieces = spark.read.option("recursiveFileLookup", "true").text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.url_decode(encoded).alias("path"), F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("piece"), "value",
     )
     # a CR right before the LF, or before the end of the file, ends the piece's last line
