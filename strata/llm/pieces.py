@@ -143,6 +143,14 @@ def decode_pieces(tokenizer: Tokenizer, ids: list[list[int]]) -> list[str]:
     return tokenizer.decode_batch(ids, skip_special_tokens=False)
 
 
+def plain_text(piece: str, kind: int) -> str | None:
+    """What a piece stands for wherever it occurs; null if that depends on its neighbours."""
+    if kind == BYTE:  # written as <0x0A>
+        value = int(piece[3:5], 16)
+        return chr(value) if value < 128 else None
+    return piece.replace(MARKER, " ") if kind in (NORMAL, USER_DEFINED) else None
+
+
 class PieceEncoder:
     """Encodes batches of texts with the rebuilt tokenizer."""
 
@@ -155,6 +163,7 @@ class PieceEncoder:
         self.characters = 0
         self.only_marks = not model.charsmap and not model.remove_extra_whitespaces
         self.prefix = MARKER * model.add_dummy_prefix
+        self.texts = [plain_text(text, kind) for text, _, kind in model.pieces]
 
     def normalized(self, text: str) -> str:
         if self.only_marks:  # much faster than the normalizer, which does the same
@@ -176,6 +185,22 @@ class PieceEncoder:
         return [np.frombuffer(b"".join(map(self.remembered.__getitem__, words)), dtype=np.int32) for words in split]
 
 
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        """The texts that lists of piece ids stand for.
+
+        The pieces' own texts are joined; lists with other pieces, such as parts of a
+        character, go through the tokenizer.
+        """
+        decoded = []
+        for own in ids:
+            try:
+                text = "".join(map(self.texts.__getitem__, own))
+                decoded.append(text[1:] if self.prefix and text.startswith(" ") else text)
+            except TypeError:  # one of the pieces has no text
+                decoded += decode_pieces(self.tokenizer, [own])
+        return decoded
+
+
 @lru_cache(maxsize=2)
 def loaded(path: str) -> tuple[PieceEncoder, SentencePieceProcessor]:
     """Both encoders of a model file, kept for the life of a Python worker."""
@@ -204,7 +229,7 @@ def encode_pieces(
                 expected = library.encode(texts, num_threads=threads)
                 same = [np.array_equal(a, b) for a, b in zip(own, expected, strict=True)]
                 # equal ids need not be turned into a list a second time
-                decoded = decode_pieces(encoder.tokenizer, [b if s else a.tolist() for a, b, s in zip(own, expected, same, strict=True)])
+                decoded = encoder.decode([b if s else a.tolist() for a, b, s in zip(own, expected, same, strict=True)])
                 sizes = np.array([len(a) for a in own], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(np.append(np.int32(0), np.cumsum(sizes, dtype=np.int32)), np.concatenate(own))
                 round_trip = [a == b for a, b in zip(decoded, texts, strict=True)]
