@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.common import documents, id_fold, stored
-from strata.session import scratch_path
+from strata.session import remove_scratch, scratch_path
 
 ORDER = 2
 FOLDS = 10
@@ -138,29 +138,40 @@ class KatzModel(NamedTuple):
     types: int
 
 
-def looked_up(rows: DataFrame, table: DataFrame, at: list[str], value: str) -> DataFrame:
-    """``rows`` with the column ``value`` of the entry whose words are in the columns ``at``, or null."""
+def _part(table: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return table.select(*[F.col(k[1:]).alias(k) for k in keys], F.col(value).alias("_value"))
+
+
+def joined(rows: DataFrame, table: DataFrame, at: list[str], value: str) -> DataFrame:
+    """As :func:`looked_up`, for a table without frequent entries."""
     keys = [f"_{w}" for w in _words(len(at))]
+    # rows without an n-gram are spread over all tasks
+    spread = rows.withColumn("_first", F.coalesce(F.col(at[0]), F.xxhash64(*rows.columns)))
+    same = reduce(and_, [F.col("_first") == F.col(keys[0]), *[F.col(a) == F.col(k) for a, k in zip(at, keys, strict=True)]])
+    found = spread.join(_part(table, keys, value), same, "left")
+    return found.select(*rows.columns, F.col("_value").alias(value))
 
-    def part(frequent: bool, name: str) -> DataFrame:
-        chosen = table.where(F.col("frequent") == frequent)
-        return chosen.select(*[F.col(k[1:]).alias(k) for k in keys], F.col(value).alias(name))
 
-    def same(first: Column) -> Column:
-        return reduce(and_, [first == F.col(keys[0]), *[F.col(a) == F.col(k) for a, k in zip(at[1:], keys[1:], strict=True)]])
+def looked_up(rows: DataFrame, table: DataFrame, at: list[str], value: str) -> DataFrame:
+    """``rows`` with the column ``value`` of the entry whose words are in the columns ``at``, or null.
 
-    found = rows.join(F.broadcast(part(True, "_near")), same(F.col(at[0])), "left").drop(*keys)
-    # rows that have their value are spread over all tasks
-    first = F.when(F.col("_near").isNull(), F.col(at[0])).otherwise(F.xxhash64(*rows.columns))
-    found = found.withColumn("_first", first).join(part(False, "_far"), same(F.col("_first")), "left")
-    return found.select(*rows.columns, F.coalesce("_near", "_far").alias(value))
+    Only rows that no frequent entry answers are shuffled.
+    """
+    keys = [f"_{w}" for w in _words(len(at))]
+    same = reduce(and_, [F.col(a) == F.col(k) for a, k in zip(at, keys, strict=True)])
+    near = rows.join(F.broadcast(_part(table.where("frequent"), keys, value)), same, "left")
+    found = near.where(F.col("_value").isNotNull()).select(*rows.columns, F.col("_value").alias(value))
+    rest = near.where(F.col("_value").isNull()).select(*rows.columns)
+    return found.unionByName(joined(rest, table.where(~F.col("frequent")), at, value))
 
 
 def train_katz(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> KatzModel:
     """Count the whole table and build the model; null texts count as empty."""
     spark = docs.sparkSession
     folder = scratch_path(spark, "ngrams")
-    count_ngrams(docs.select(F.col(text_col).cast("binary").alias("text")), order).write.partitionBy("length").parquet(folder)
+    counted = count_ngrams(docs.select(F.col(text_col).cast("binary").alias("text")), order)
+    # equal contexts lie together, which makes the files smaller
+    counted.sortWithinPartitions("length", *_words(order)).write.partitionBy("length").parquet(folder)
     schema = ", ".join([*[f"{w} long" for w in _words(order)], "n long", "length int"])
     counts = spark.read.schema(schema).parquet(folder)
 
@@ -193,6 +204,7 @@ def train_katz(docs: DataFrame, text_col: str = "text", order: int = ORDER) -> K
         of_context = table.groupBy(*context).agg(weight.alias("log_weight"), F.count("*").alias("n"))
         weights.append(stored(of_context.withColumn("frequent", F.col("n") >= WORD_SHARE * tokens), "backoff-weights"))
         probabilities.append(table)
+    remove_scratch(spark, folder)
     near = probabilities[-1].where("frequent").select(*_words(order), "log_p", "n_last").toPandas()
     keys = ngram_keys(near[_words(order)].to_numpy(dtype=np.int64).T)
     by_key = np.argsort(keys)
@@ -243,9 +255,11 @@ def score_texts(docs: DataFrame, model: KatzModel, id_col: str = "doc_id", text_
     settled, waiting = [], events
     for length in range(order, 0, -1):
         table = model.probabilities[length - 1].withColumn("entry", F.struct("log_p", "n_last"))
-        if length == order:
-            table = table.where(~F.col("frequent"))  # the others are at hand
-        found = stored(looked_up(waiting, table, names[order - length :], "entry"), "ngrams-found")
+        if length == order:  # frequent entries are at hand
+            found = joined(waiting, table.where(~F.col("frequent")), names, "entry")
+        else:
+            found = looked_up(waiting, table, names[order - length :], "entry")
+        found = stored(found, "ngrams-found")
         seen = F.col("entry").isNotNull()
         settled.append(found.where(seen | F.col("w1").isNull()).select(
             "row", "id", "n_tokens", F.when(seen, 1).otherwise(F.col("n_known")).alias("n_known"),
