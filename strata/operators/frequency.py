@@ -4,12 +4,13 @@ relative frequencies, ordered listings and change logs applied to count tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from strata.operators.ordered import with_positions
-from strata.operators.ranking import top_k
+from strata.operators.ordered import with_neighbor_values, with_positions
+from strata.operators.ranking import top_k, top_k_per_group
+from strata.session import materialize, scratch_path
 
 
 def frequency_table(df: DataFrame, event: str, weight: str | None = None) -> DataFrame:
@@ -98,6 +99,21 @@ _STATE_OUT = StructType(
 BLOCK_SECONDS = 3600
 
 
+def applied(value: int | None, op: str, amount: int) -> tuple[int | None, str | None]:
+    """A count after one change, and why the change is refused if it is; null stands for an absent term."""
+    if op == "inc":
+        return (value or 0) + amount, None
+    if op == "set":
+        return amount, None
+    if op == "remove":
+        return None, None
+    if value is None:
+        return value, "dec_absent"
+    if value < amount:
+        return value, "below_zero"
+    return value - amount or None, None
+
+
 def _fold_sorted_changes(batches):
     """Apply changes streamed in (term, segment, ts, update_id) order.
 
@@ -133,21 +149,9 @@ def _fold_sorted_changes(batches):
                 if key is not None:
                     emit(key[0], key[1], None, value, None, "final")
                 key, value = (t, seg), None
-            a = None if a is None or a != a else int(a)
-            if op == "inc":
-                value = (value or 0) + a
-            elif op == "set":
-                value = a
-            elif op == "remove":
-                value = None
-            elif op == "dec":
-                reject = "dec_absent" if value is None else ("below_zero" if value < a else None)
-                if reject:
-                    emit(t, seg, uid, None, reject, "rejected")
-                else:
-                    value -= a
-                    if value == 0:
-                        value = None
+            value, reason = applied(value, op, int(a))
+            if reason:
+                emit(t, seg, uid, None, reason, "rejected")
         if len(rows["term"]) >= 65536:
             yield frame()
             rows = {k: [] for k in rows}
@@ -188,6 +192,14 @@ def reset_segments(valid: DataFrame) -> DataFrame:
     )
 
 
+def _in_segment_order(segmented: DataFrame) -> DataFrame:
+    """Changes partitioned by segment and sorted within it, with 0 for a missing amount."""
+    n = int(segmented.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = segmented.repartition(n, "term", "seg").sortWithinPartitions("term", "seg", "ts", "update_id")
+    # a removal has no amount; a null would turn the batch's amounts into floats
+    return ordered.withColumn("amount", F.coalesce("amount", F.lit(0)))
+
+
 def apply_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply a change log to an empty count table; return ``(counts, rejected)``.
 
@@ -204,11 +216,8 @@ def apply_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     invalid = checked.where(F.col("reason").isNotNull())
     valid = checked.where(F.col("reason").isNull()).select("term", "ts", "update_id", "op", "amount")
     segmented = reset_segments(valid)
-    n = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = segmented.repartition(n, "term", "seg").sortWithinPartitions("term", "seg", "ts", "update_id")
-    # a removal has no amount; a null would turn the batch's amounts into floats
-    amount = F.coalesce("amount", F.lit(0)).alias("amount")
-    folded = ordered.select("term", "seg", "update_id", "op", amount).mapInPandas(_fold_sorted_changes, _STATE_OUT)
+    ordered = _in_segment_order(segmented).select("term", "seg", "update_id", "op", "amount")
+    folded = ordered.mapInPandas(_fold_sorted_changes, _STATE_OUT)
     ends = folded.where(F.col("kind") == "final").join(
         segmented.select("term", "seg", "seg_ts").dropDuplicates(["term", "seg"]), ["term", "seg"]
     )
@@ -224,6 +233,43 @@ def apply_changes(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, rejected
 
 
+def _counts_after_changes(batches):
+    """The count of its term after each change, from changes in (term, segment, ts, update_id) order."""
+    import pandas as pd
+
+    key, value = None, None
+    for pdf in batches:
+        counts = []
+        for term, seg, op, amount in zip(pdf["term"], pdf["seg"], pdf["op"], pdf["amount"]):
+            if (term, seg) != key:
+                key, value = (term, seg), None
+            value, _ = applied(value, op, int(amount))
+            counts.append(value)
+        yield pdf[["term", "ts", "update_id"]].assign(cnt=pd.Series(counts, dtype=object, index=pdf.index))
+
+
+def count_history(changes: DataFrame) -> DataFrame:
+    """Periods in which a term is present with the same count: ``(term, cnt, valid_from, valid_to)``.
+
+    ``valid_to`` is null for the period that still lasts.  A term's count at a time is the
+    one after all changes of that time, so states between changes of equal time are left out.
+    """
+    checked = change_rejections(distinct_changes(changes)).where(F.col("reason").isNull())
+    segmented = reset_segments(checked.select("term", "ts", "update_id", "op", "amount"))
+    ordered = _in_segment_order(segmented).select("term", "seg", F.unix_micros("ts").alias("ts"), "update_id", "op", "amount")
+    after = ordered.mapInPandas(_counts_after_changes, "term string, ts long, update_id long, cnt long")
+    by_time = after.groupBy("term", "ts").agg(F.max_by("cnt", "update_id").alias("cnt"))
+    states = materialize(by_time, scratch_path(changes.sparkSession, "counts-by-time"))
+    block = F.floor(F.col("ts") / F.lit(BLOCK_SECONDS * 1_000_000)).cast("long")
+    began = with_neighbor_values(states, ["term"], "ts", block, ["cnt"], prev="earlier_").where(
+        ~F.col("cnt").eqNullSafe(F.col("earlier_cnt"))
+    )
+    periods = with_neighbor_values(began, ["term"], "ts", block, ["ts"], nxt="next_").where(F.col("cnt").isNotNull())
+    return periods.select(
+        "term", "cnt", F.timestamp_micros("ts").alias("valid_from"), F.timestamp_micros("next_ts").alias("valid_to")
+    )
+
+
 def latest_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """The row with the largest ``order`` tuple for every key (``max_by`` of a struct)."""
     others = [c for c in df.columns if c != key]
@@ -242,6 +288,33 @@ def conditional_frequency(df: DataFrame, cond: str, event: str, weight: str | No
     return df.groupBy(cond, event).agg(F.sum(amount).cast("long").alias("cnt"))
 
 
+def distinctive_events(cfd: DataFrame, cond: str, event: str, count: str, k: int) -> DataFrame:
+    """The ``k`` events that each condition has more often than the others, by log-likelihood ratio.
+
+    Output ``(cond, position, event, count, score)``.  The score compares an event's counts
+    inside and outside the condition with those expected if its share were the same in both.
+    """
+    per_event = cfd.groupBy(event).agg(F.sum(count).alias("_of_event"))
+    per_cond = cfd.groupBy(cond).agg(F.sum(count).alias("_inside"))
+    total = cfd.agg(F.sum(count).alias("_all"))
+    cells = cfd.join(per_event, event).join(per_cond, cond).crossJoin(F.broadcast(total))
+    a, b = F.col(count), F.col("_of_event") - F.col(count)
+    c, d = F.col("_inside"), F.col("_all") - F.col("_inside")
+
+    def exact(x: Column) -> Column:  # products of two counts may exceed 64 bits
+        return x.cast("decimal(19,0)")
+
+    def part(seen: Column, size: Column) -> Column:
+        expected = size.cast("double") * F.col("_of_event") / F.col("_all")
+        return F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
+
+    scored = cells.where(exact(a) * exact(d) > exact(b) * exact(c)).select(
+        cond, event, count, F.round(2 * (part(a, c) + part(b, d)), 6).alias("score")
+    )
+    top = top_k_per_group(scored, [cond], [F.col("score").desc(), F.col(event).asc()], k)
+    return top.select(cond, "position", event, count, "score")
+
+
 # The four listing orders of a frequency table; count ties go to the smaller event.
 FREQUENCY_ORDERS = {
     "event_asc": lambda e, c: [F.col(e).asc()],

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from strata.operators import keyed
 from strata.operators.ordered import with_positions
+from strata.operators.ranking import top_k_per_group
+from strata.session import materialize, scratch_path
 
 # A field is a decimal integer, optionally signed.
 DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
@@ -172,19 +174,58 @@ def common_neighbors(nodes: DataFrame) -> DataFrame:
     """For each distinct edge u->v between different declared nodes, the members of
     the shorter list (v's on a tie) that the other list contains, repeats kept.
 
-    Output ``(src, dst, common)`` for non-empty results, ``common`` ascending.
+    Output ``(src, dst, common)`` for non-empty results, ``common`` ascending.  Every edge
+    fetches the entries of its shorter list only, so a hub's list is copied to no edge
+    but those between hubs.
     """
-    pairs = edges(nodes).where(F.col("src") != F.col("dst")).distinct()
-    lists_u = nodes.select(F.col("node").alias("src"), F.col("neighbors").alias("nu"))
-    lists_v = nodes.select(F.col("node").alias("dst"), F.col("neighbors").alias("nv"))
-    both = pairs.join(lists_u, "src").join(lists_v, "dst")
-    shorter = F.when(F.size("nu") < F.size("nv"), F.col("nu")).otherwise(F.col("nv"))
-    other = F.when(F.size("nu") < F.size("nv"), F.col("nv")).otherwise(F.col("nu"))
-    staged = both.select("src", "dst", shorter.alias("s"), F.array_intersect(shorter, other).alias("shared"))
-    common = staged.select(
-        "src", "dst", F.array_sort(F.filter("s", lambda x: F.array_contains(F.col("shared"), x))).alias("common")
+    entries = edges(nodes)
+    sizes = nodes.select("node", F.size("neighbors").alias("n"))
+    pairs = entries.where(F.col("src") != F.col("dst")).distinct()
+    sized = pairs.join(sizes.select(F.col("node").alias("src"), F.col("n").alias("n_src")), "src").join(
+        sizes.select(F.col("node").alias("dst"), F.col("n").alias("n_dst")), "dst"
     )
-    return common.where(F.size("common") > 0)
+    first = F.col("n_src") < F.col("n_dst")
+    chosen = sized.select(
+        "src", "dst", F.when(first, F.col("src")).otherwise(F.col("dst")).alias("shorter"),
+        F.when(first, F.col("dst")).otherwise(F.col("src")).alias("longer"),
+    )
+    members = chosen.join(entries.select(F.col("src").alias("shorter"), F.col("dst").alias("member")), "shorter")
+    known = entries.select(F.col("src").alias("longer"), F.col("dst").alias("member"))
+    return members.join(known, ["longer", "member"], "left_semi").groupBy("src", "dst").agg(
+        F.array_sort(F.collect_list("member")).alias("common")
+    )
+
+
+#: Two-step paths through one node that a task may take on before the node is split.
+PATHS_PER_PART = 5_000_000
+
+
+def suggest_links(nodes: DataFrame, k: int = 10, least: int = 2) -> DataFrame:
+    """Up to ``k`` nodes per node that at least ``least`` of its neighbours link to, but it does not.
+
+    Output ``(node, position, suggested, n_common)``, most common neighbours first, ties to
+    the larger id.  Self-loops, repeated edges and edges to undeclared nodes are ignored.
+    A node that very many paths lead through is split: each part takes some of its incoming
+    edges and all outgoing ones.
+    """
+    declared = nodes.select(F.col("node").alias("dst"))
+    distinct = edges(nodes).where(F.col("src") != F.col("dst")).distinct().join(declared, "dst", "left_semi")
+    links = materialize(distinct.select("src", "dst"), scratch_path(nodes.sparkSession, "links"))
+    n_in = links.groupBy(F.col("dst").alias("via")).agg(F.count("*").alias("n_in"))
+    n_out = links.groupBy(F.col("src").alias("via")).agg(F.count("*").alias("n_out"))
+    parts = F.ceil(F.col("n_in").cast("double") * F.col("n_out") / PATHS_PER_PART)
+    hubs = n_in.join(n_out, "via").select("via", parts.alias("parts")).where("parts > 1")
+    to_via = links.select(F.col("src").alias("node"), F.col("dst").alias("via")).join(hubs, "via", "left").select(
+        "node", "via", F.coalesce(F.pmod(F.xxhash64("node"), "parts"), F.lit(0)).alias("part")
+    )
+    from_via = links.select(F.col("src").alias("via"), F.col("dst").alias("suggested")).join(hubs, "via", "left").select(
+        "via", "suggested", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("parts", F.lit(1)) - 1)).alias("part")
+    )
+    paths = to_via.join(from_via, ["via", "part"]).where(F.col("node") != F.col("suggested"))
+    counted = paths.groupBy("node", "suggested").agg(F.count("*").alias("n_common")).where(F.col("n_common") >= least)
+    new = counted.join(links.select(F.col("src").alias("node"), F.col("dst").alias("suggested")), ["node", "suggested"], "left_anti")
+    top = top_k_per_group(new, ["node"], [F.col("n_common").desc(), F.col("suggested").desc()], k)
+    return top.select("node", "position", "suggested", "n_common")
 
 
 def parse_runs(runs: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:

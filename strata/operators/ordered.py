@@ -106,22 +106,27 @@ def sample_block(sample_no: str = "sample_no") -> Column:
 
 
 def with_neighbor_values(
-    df: DataFrame, group: Sequence[str], order: str, block: Column, columns: Sequence[str], prefix: str, which: str
+    df: DataFrame, group: Sequence[str], order: str, block: Column, columns: Sequence[str],
+    prev: str | None = None, nxt: str | None = None,
 ) -> DataFrame:
-    """Add the ``columns`` of the previous (``which='prev'``) or next (``'next'``) row
-    of each group in ``order``, named ``prefix + column``; null at the group's edge.
+    """Add the ``columns`` of the previous row of each group in ``order``, named ``prev +
+    column``, and of the next row, named ``nxt + column``; null at the group's edge.
 
-    The neighbour's key comes from the blockwise helpers, and its values arrive by
-    an equi-join on ``(group, order)``, which is unique, so no task ever holds a
-    whole group.
+    Inside a block the neighbour's values come from one window.  Rows at the edge of a
+    block take them from the first or last row of the block beside it.
     """
-    key = f"{prefix}{order}"
-    if which == "prev":
-        keyed = previous_and_rank(df, group, order, block, prev=key, rank="_rank").drop("_rank")
-    else:
-        keyed = next_in_order(df, group, order, block, nxt=key)
-    values = df.select(*group, F.col(order).alias(key), *[F.col(c).alias(f"{prefix}{c}") for c in columns])
-    return keyed.join(values, [*group, key], "left")
+    keyed = [*group, "_block"]
+    b = _with_block(df, block).withColumn("_row", F.struct(*columns))
+    local = Window.partitionBy(*keyed).orderBy(order)
+    across = Window.partitionBy(*group).orderBy("_block")
+    blocks = b.groupBy(*keyed).agg(F.min_by("_row", order).alias("_first"), F.max_by("_row", order).alias("_last"))
+    beside = blocks.select(*keyed, F.lag("_last").over(across).alias("_before"), F.lead("_first").over(across).alias("_after"))
+    inner = b.select("*", F.lag("_row").over(local).alias("_prev"), F.lead("_row").over(local).alias("_next"))
+    added = [
+        F.coalesce(near, far)[c].alias(f"{prefix}{c}")
+        for prefix, near, far in ((prev, "_prev", "_before"), (nxt, "_next", "_after")) if prefix is not None for c in columns
+    ]
+    return inner.join(beside, keyed).select(*df.columns, *added)
 
 
 def with_positions(df: DataFrame, order: Sequence[str], group: Sequence[str] = (), name: str = "position") -> DataFrame:

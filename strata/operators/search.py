@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import term_array
 from strata.operators.ordered import offset_block, ordinal_block, previous_and_rank, running_sum
+from strata.operators.ranking import top_k_per_group
 
 OPERATORS = ["AND", "OR"]
 
@@ -171,6 +172,30 @@ def boolean_hits(flat: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
+def ranked_hits(lines: DataFrame, checked: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most relevant hits of each valid request: ``(request_id, position, path, offset, score)``.
+
+    The score is BM25 over the request's terms that the line holds, with line lengths in
+    tokens; equal scores are ordered by ``(path, offset)``.
+    """
+    sized = lines.select("path", "offset", term_array(F.col("line")).alias("terms")).withColumn("length", F.size("terms"))
+    total = sized.where("length > 0").agg(F.count("*").alias("n_lines"), F.avg("length").alias("mean_length"))
+    wanted = requested_terms(checked.where(F.col("reason").isNull()))
+    tokens = sized.select("path", "offset", "length", F.explode("terms").alias("term"))
+    flat = tokens.join(wanted.select("term").distinct(), "term", "left_semi").groupBy("path", "offset", "length", "term").agg(
+        F.count("*").alias("tf")
+    )
+    found = flat.groupBy("term").agg(F.count("*").alias("df"))
+    rarity = F.ln(1 + (F.col("n_lines") - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    weights = wanted.join(found, "term").crossJoin(F.broadcast(total)).select("request_id", "term", rarity.alias("weight"), "mean_length")
+    share = 2.2 * F.col("tf") / (F.col("tf") + 0.3 + 0.9 * F.col("length") / F.col("mean_length"))
+    scored = boolean_hits(flat, checked).join(flat, ["path", "offset"]).join(weights, ["request_id", "term"]).groupBy(
+        "request_id", "path", "offset"
+    ).agg(F.round(F.sum(F.col("weight") * share), 6).alias("score"))
+    top = top_k_per_group(scored, ["request_id"], [F.col("score").desc(), F.col("path").asc(), F.col("offset").asc()], k)
+    return top.select("request_id", "position", "path", "offset", "score")
+
+
 def snippet(line: Column, width: int = 80) -> Column:
     """The line cut to ``width`` code points plus '...' when longer."""
     return F.when(F.char_length(line) > width, F.concat(F.substring(line, 1, width), F.lit("..."))).otherwise(line)

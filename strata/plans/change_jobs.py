@@ -41,6 +41,19 @@ def update_counts(spark: SparkSession, tables_dir: str, output: str | None = Non
     return counts
 
 
+def count_history_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Every term's count over time, so that the count table of any past moment can be read.
+
+    The table at a time T is made of the rows with ``valid_from <= T`` and ``valid_to`` null
+    or later.  With ``output``, the history is stored there as records.
+    """
+    history = frequency.count_history(changes(spark, tables_dir))
+    if output:
+        write_records(history, output)
+        return spark.read.parquet(output)
+    return history
+
+
 def rejected_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes refused on their own or by the state: ``(update_id, term, ts, op, amount, reason)``."""
     _, rejected = final_counts(spark, tables_dir)

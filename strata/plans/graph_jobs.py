@@ -141,6 +141,31 @@ def common_neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.common_neighbors(nodes)
 
 
+def suggest_links_job(spark: SparkSession, tables_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
+    """Up to ``k`` new links for every node, to where several of its neighbours link already.
+
+    With ``output``, the suggestions are stored there as records.
+    """
+    nodes, _ = node_records(spark, tables_dir)
+    suggested = graph.suggest_links(nodes, k)
+    if output:
+        write_records(suggested, output)
+        return spark.read.parquet(output)
+    return suggested
+
+
+SUGGEST_LINKS_SQL = f"""WITH {RECORDS_SQL}, entries AS (SELECT node AS src, unnest(neighbors) AS dst FROM kept),
+links AS (SELECT DISTINCT src, dst FROM entries WHERE src <> dst AND dst IN (SELECT node FROM kept)),
+c AS (
+  SELECT a.src AS node, b.dst AS suggested, count(*) AS n_common
+  FROM links a JOIN links b ON a.dst = b.src AND a.src <> b.dst GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT node, position::INT AS position, suggested, n_common FROM (
+  SELECT *, row_number() OVER (PARTITION BY node ORDER BY n_common DESC, suggested DESC) AS position
+  FROM c ANTI JOIN links ON src = node AND dst = suggested
+) WHERE position <= 10"""
+
+
 def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weak components of the declared adjacency graph, isolated nodes included."""
     nodes, _ = node_records(spark, tables_dir)

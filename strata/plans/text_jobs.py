@@ -9,13 +9,14 @@ tests run them on DuckDB and compare.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import association, frequency, text, vectors
 from strata.operators.ranking import top_k, top_k_per_group, top_scored
-from strata.session import read_table, scratch_path
+from strata.session import materialize, read_table, scratch_path
 from strata.sources.corpus import distinct_lines
 from strata.sources.sinks import map_text, pair_text, write_kv_text, write_records
 
@@ -217,6 +218,37 @@ SELECT path, position::INT AS position, other_path, cosine FROM (
 ) WHERE position <= 5"""
 
 
+def distinctive_terms_job(spark: SparkSession, tables_dir: str, output: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` terms that set each file apart from the rest of the collection.
+
+    With ``output``, the terms are stored there as records.
+    """
+    counts = materialize(term_frequency_per_file(spark, tables_dir), scratch_path(spark, "file-terms"))
+    terms = frequency.distinctive_events(counts, "path", "term", "cnt", k)
+    if output:
+        write_records(terms, output)
+        return spark.read.parquet(output)
+    return terms
+
+
+DISTINCTIVE_TERMS_SQL = f"""WITH {LINES_SQL}, tf AS (SELECT path, term, count(*) AS a FROM flat GROUP BY ALL),
+t AS (
+  SELECT path, term, a, sum(a) OVER (PARTITION BY term) - a AS b, sum(a) OVER (PARTITION BY path) AS c,
+         sum(a) OVER () - sum(a) OVER (PARTITION BY path) AS d
+  FROM tf
+),
+s AS (
+  SELECT path, term, a::BIGINT AS cnt, round(2 * (
+    a * ln(a / (c::DOUBLE * (a + b) / (c + d)))
+    + CASE WHEN b = 0 THEN 0 ELSE b * ln(greatest(b, 1) / (d::DOUBLE * (a + b) / (c + d))) END
+  ), 6) AS score
+  FROM t WHERE a * d > b * c
+)
+SELECT path, position::INT AS position, term, cnt, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY score DESC, term) AS position FROM s
+) WHERE position <= 10"""
+
+
 def cooccurrence_pairs_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Ordered pairs of terms at most two positions apart in a line, with counts.
 
@@ -259,9 +291,14 @@ FROM d a JOIN d b ON a.path = b.path AND a."offset" = b."offset" AND a.term < b.
 GROUP BY ALL"""
 
 
-def pmi_from_corpus(spark: SparkSession, tables_dir: str, min_count: int = 10, term_counts: DataFrame | None = None):
+def pmi_from_corpus(
+    spark: SparkSession, tables_dir: str, min_count: int = 10, term_counts: DataFrame | None = None,
+    wanted: Callable[[DataFrame], DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """The pairs-PMI table and the term counts it used.
 
+    ``wanted`` picks terms from the counts; then only pairs with one of them are built.
+
     The token arrays of the distinct lines are written once (under the session's
     checkpoint folder) and feed both the token counts and the line sets.
     """
@@ -274,7 +311,7 @@ def pmi_from_corpus(spark: SparkSession, tables_dir: str, min_count: int = 10, t
         else terms.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("cnt"))
     )
     sets = terms.select("path", "offset", F.array_distinct("terms").alias("terms"))
-    pairs = association.id_line_pair_counts(sets, min_count, work)
+    pairs = association.id_line_pair_counts(sets, min_count, work, wanted(counts) if wanted else None)
     return association.pmi_pairs(pairs, counts, min_count), counts
 
 
@@ -329,11 +366,11 @@ SELECT position::INT AS position, term_a, term_b, pmi, (SELECT count(*) FROM pmi
 
 def pmi_top_partners(spark: SparkSession, tables_dir: str, n_terms: int = 20, k: int = 3) -> DataFrame:
     """Best ``k`` partners (sorting after the term) of the ``n_terms`` most frequent terms."""
-    pmi, counts = pmi_from_corpus(spark, tables_dir)
-    frequent = top_k(counts, [F.col("cnt").desc(), F.col("term").asc()], n_terms).select(
-        F.col("term").alias("term_a")
-    )
-    partners = pmi.join(F.broadcast(frequent), "term_a", "left_semi")
+    def frequent(counts: DataFrame) -> DataFrame:
+        return top_k(counts, [F.col("cnt").desc(), F.col("term").asc()], n_terms).select("term")
+
+    pmi, counts = pmi_from_corpus(spark, tables_dir, wanted=frequent)
+    partners = pmi.join(F.broadcast(frequent(counts).withColumnRenamed("term", "term_a")), "term_a", "left_semi")
     top = top_k_per_group(partners, ["term_a"], [F.col("pmi").desc(), F.col("term_b").asc()], k, "rank")
     return top.select(F.col("term_a").alias("term"), "rank", F.col("term_b").alias("partner"), "pmi")
 

@@ -3,6 +3,7 @@
 import datetime
 import os
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -107,3 +108,25 @@ def test_large_amounts_stay_exact_beside_a_removal(spark):
     rows = [(1, at(0), "a", "set", 5), (2, at(1), "a", "remove", None), (3, at(2), "a", "inc", amount), (4, at(3), "b", "inc", amount)]
     applied, _ = apply_changes(spark.createDataFrame(rows, SCHEMA))
     assert {r.term: r.cnt for r in applied.collect()} == {"a": amount, "b": amount}
+
+
+def test_history_gives_the_counts_of_every_moment(spark, workdir):
+    rng = np.random.default_rng(11)
+    ops = rng.choice(["inc", "dec", "set", "remove", "dec"], 400)
+    rows = [  # several changes share a time, and times spread over many hours
+        (i, at(int(rng.integers(0, 60)) * 17), str(rng.choice(["a", "b", "c"])), str(op), None if op == "remove" else int(rng.integers(0, 4)))
+        for i, op in enumerate(ops)
+    ]
+    write_table(spark, workdir, "count_updates", [*rows, *rows[:20]], SCHEMA)
+    history = [tuple(r) for r in change_jobs.count_history_job(spark, workdir).collect()]
+    for moment in sorted({r[1] for r in rows}):
+        expected, _ = replay([r for r in rows if r[1] <= moment])
+        assert {t: n for t, n, start, end in history if start <= moment and (end is None or end > moment)} == expected
+    by_term = sorted(history, key=lambda r: (r[0], r[2]))
+    for (term, n, _, end), (other, m, start, _) in zip(by_term, by_term[1:]):
+        assert term != other or end < start or (end == start and n != m)
+
+
+def test_history_ends_with_the_count_table(spark, sf001):
+    last = {r.term: r.cnt for r in change_jobs.count_history_job(spark, sf001).where("valid_to IS NULL").collect()}
+    assert last == {r.term: r.cnt for r in change_jobs.update_counts(spark, sf001).collect()}

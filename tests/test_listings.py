@@ -1,11 +1,16 @@
 """Positions, listings, similar vectors and the numbered link graph, on small tables made for the tests."""
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
+import pytest
 
-from strata.operators import frequency, vectors
+from strata.operators import frequency, graph, vectors
 from strata.operators.ordered import with_positions
-from strata.plans import graph_jobs
-from tests.helpers import write_table
+from strata.plans import graph_jobs, search_jobs
+from tests.helpers import write_corpus, write_table
 
 
 def test_positions_are_gapless_in_every_group(spark):
@@ -56,3 +61,47 @@ def test_rank_jobs_run_on_the_numbered_link_graph(spark, workdir):
     write_table(spark, f"{workdir}/out", "rank_sources", [(1, "3", 2)], "run_id long, sources string, iterations long")
     ranks = graph_jobs.extract_top_ppr_job(spark, f"{workdir}/out").collect()
     assert ranks[0].node == 3
+
+
+def test_a_hub_is_split_without_changing_suggestions(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    lists = {n: sorted({0, *rng.integers(0, 40, 4).tolist()}) for n in range(40)}
+    lists[0] = [*range(30), 5, 5, 99]  # a hub with repeats, a self-loop and an undeclared target
+    nodes = spark.createDataFrame(list(lists.items()), "node long, neighbors array<long>")
+    links = {n: {m for m in found if m != n and m in lists} for n, found in lists.items()}
+    expected = []
+    for n, found in links.items():
+        common = Counter(w for v in found for w in links[v] if w != n and w not in found)
+        best = sorted(((c, w) for w, c in common.items() if c > 1), reverse=True)[:10]
+        expected += [(n, i, w, c) for i, (c, w) in enumerate(best, 1)]
+    for paths in (graph.PATHS_PER_PART, 50):
+        monkeypatch.setattr(graph, "PATHS_PER_PART", paths)
+        assert sorted(tuple(r) for r in graph.suggest_links(nodes).collect()) == sorted(expected)
+
+
+def test_ranked_hits_equal_scores_computed_line_by_line(spark, workdir):
+    lines = ["red fish", "red red fox", "blue fish blue", "", "red blue fish and a long tail of words", "red fish", "12 34"]
+    rows = write_corpus(spark, workdir, lines)
+    requests = [(1, "red fish AND"), (2, "red blue OR"), (3, "red AND"), (4, "fish"), (5, "none red OR")]
+    write_table(spark, workdir, "search_requests", requests, "request_id long, query string")
+    words = {offset: re.findall("[a-z]+", line) for _, offset, line in rows}
+    held = [w for w in words.values() if w]
+    mean = sum(map(len, held)) / len(held)
+
+    def score(found, terms):
+        total = 0
+        for t in terms:
+            df, tf = sum(t in w for w in held), found.count(t)
+            if tf:
+                total += math.log(1 + (len(held) - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 0.3 + 0.9 * len(found) / mean)
+        return round(total, 6)
+
+    rules = {1: (all, ["red", "fish"]), 2: (any, ["red", "blue"]), 4: (all, ["fish"]), 5: (any, ["none", "red"])}
+    expected = []
+    for request, (rule, terms) in rules.items():
+        hits = sorted((-score(w, terms), offset) for offset, w in words.items() if rule(t in w for t in terms))
+        expected += [(request, i, "f.txt", offset, -s) for i, (s, offset) in enumerate(hits[:3], 1)]
+    got = search_jobs.ranked_retrieval_job(spark, workdir, k=3).collect()
+    assert sorted(tuple(r)[:5] for r in got) == [(*e[:4], pytest.approx(e[4], abs=2e-6)) for e in sorted(expected)]
+    text = {offset: line for _, offset, line in rows}
+    assert all(r.snippet == text[r.offset] for r in got)
