@@ -18,6 +18,7 @@ from strata.operators import sensors
 from strata.operators.ordered import with_positions
 from strata.session import materialize, read_table, scratch_path
 from strata.sources.recordings import recording_files
+from strata.sources.sinks import write_records
 
 PARAMETERS = {"tilt_ok": 5.0, "drift_warn": 15.0, "yaw_floor": 25.0}
 
@@ -342,6 +343,26 @@ def grouped_split(spark: SparkSession, tables_dir: str, val_ratio: str = "0.12",
     return split.unionByName(keyed.where("test").select("sequence", "group_name", F.lit("test").alias("split")))
 
 
+def training_windows_job(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Windows of aligned features with the velocity to learn from them, and the side of the split they belong to.
+
+    ``(sequence, start_no, split, features, vel_x, vel_y)``.  With ``output``, the windows are
+    written to ``output/windows`` in a folder for each split, and the number of unusable ones
+    of every recording to ``output/left_out``.
+    """
+    split = materialize(grouped_split(spark, tables_dir).select("sequence", "split"), scratch_path(spark, "split"))
+    features = imu_align_frames(spark, tables_dir).join(split, "sequence", "left_semi")
+    windows = sensors.motion_windows(features, samples(spark, tables_dir)).join(split, "sequence")
+    usable = windows.where("usable").select("sequence", "start_no", "split", "features", "vel_x", "vel_y")
+    if output:
+        stored = materialize(windows, scratch_path(spark, "windows"))
+        write_records(stored.where("usable").select(*usable.columns), os.path.join(output, "windows"), ["split"])
+        left_out = stored.groupBy("sequence").agg(F.count_if(~F.col("usable")).alias("left_out"))
+        write_records(left_out, os.path.join(output, "left_out"))
+        return spark.read.schema(usable.schema).parquet(os.path.join(output, "windows")).select(*usable.columns)
+    return usable
+
+
 def _qmul_sql(a: str, b: str, conj_b: bool = False) -> list[str]:
     """SQL for the Hamilton product of quaternions with column prefixes ``a`` and ``b``."""
     s = "-" if conj_b else ""
