@@ -74,7 +74,9 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     """Pairs ``(src, dst)`` of different fingerprints at most ``max_bits`` bits apart.
 
     ``distinct`` has one row per fingerprint.  A pair sharing more bytes than the
-    minimum meets in several posting lists and may appear more than once.
+    minimum meets in several posting lists and may appear more than once.  The postings
+    are many times larger than the table they are made from, by whose size Spark would
+    choose to send them all through the driver, so the join is told to shuffle them.
     """
     byte = [0xFF << (8 * i) for i in range(8)]
     masks = [sum(byte[i] for i in kept) for kept in combinations(range(8), 8 - max_bits)]
@@ -86,7 +88,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     a, b = postings.alias("a"), postings.alias("b")
     distance = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
     return a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.bytes") == F.col("b.bytes")) & (F.col("a.positions") == F.col("b.positions"))
         & (F.col("a.fingerprint") < F.col("b.fingerprint")) & (distance <= max_bits),
     ).select(F.col("a.fingerprint").alias("src"), F.col("b.fingerprint").alias("dst"))

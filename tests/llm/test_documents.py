@@ -74,6 +74,12 @@ def test_simhash_fingerprint_and_groups(spark):
     assert {tuple(r) for r in links.collect()} == {(a, b) for a in prints for b in prints if a < b and (a ^ b).bit_count() <= 2}
 
 
+def test_postings_of_fingerprints_do_not_pass_through_the_driver(spark, workdir):
+    spark.range(1000).selectExpr("xxhash64(id) as fingerprint").write.parquet(workdir + "/prints")
+    links = simhash.linked_fingerprints(spark.read.parquet(workdir + "/prints"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     other = "completely different words stand in this second text and nothing of it is repeated above"
     rows = [(3, PLAIN), (3, PLAIN), (None, PLAIN), (None, other), (None, other)]
