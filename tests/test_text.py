@@ -152,3 +152,15 @@ def test_pmi_of_very_frequent_terms(spark):
     pairs = spark.createDataFrame([("a", "b", n)], "term_a string, term_b string, cnt long")
     counts = spark.createDataFrame([("a", n), ("b", n)], "term string, cnt long")
     assert pmi_pairs(pairs, counts).first().pmi == pytest.approx(math.log(2))
+
+
+def test_pairs_are_counted_alike_in_any_number_of_passes(spark):
+    from collections import Counter
+    from itertools import combinations
+
+    sets = [[1, 2, 5, 9], [2, 5], [7], [], [1, 5, 7, 1 << 33]]
+    want = Counter(p for s in sets for p in combinations(s, 2))
+    table = spark.createDataFrame([(s,) for s in sets], "terms array<long>")
+    for passes in (1, 3, 16):
+        counted = association._count_pairs(table, passes).collect()
+        assert {(r.term_a, r.term_b): r.cnt for r in counted} == want and len(counted) == len(want)
