@@ -41,6 +41,17 @@ def term_array(line: Column) -> Column:
     return F.filter(trimmed, lambda t: t != F.lit(""))
 
 
+def term_counts(terms: str) -> Column:
+    """The distinct terms of the sorted array column ``terms`` with their counts: ``array<struct<term, tf>>``.
+
+    Null for an empty array.  A term's count is the distance to the start of the next one.
+    """
+    places = F.when(F.size(terms) > 0, F.sequence(F.lit(0), F.size(terms) - 1))
+    starts = F.filter(places, lambda i: (i == 0) | (F.get(terms, i) != F.get(terms, i - 1)))
+    ends = F.concat(F.slice(starts, 2, F.size(terms)), F.array(F.size(terms)))
+    return F.zip_with(starts, ends, lambda a, b: F.struct(F.get(terms, a).alias("term"), (b - a).cast("long").alias("tf")))
+
+
 def is_letters_only(term: Column) -> Column:
     """True for tokens made only of a-z (the 'alpha' rule)."""
     return term.rlike(LETTERS_ONLY)

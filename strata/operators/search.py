@@ -17,23 +17,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.text import term_array
+from strata.functions.text import term_array, term_counts
 from strata.operators.ordered import offset_block, ordinal_block, previous_and_rank, running_sum
 from strata.operators.ranking import top_k_per_group
 
 OPERATORS = ["AND", "OR"]
 
 
+def line_vectors(lines: DataFrame) -> DataFrame:
+    """The term frequencies of each line in one row: ``(path, offset, entries array<struct<term, tf>>)``, null without terms."""
+    ordered = lines.select("path", "offset", F.sort_array(term_array(F.col("line"))).alias("terms"))
+    return ordered.select("path", "offset", term_counts("terms").alias("entries"))
+
+
 def postings(lines: DataFrame) -> DataFrame:
     """Frequency of each term in each line: ``(term, path, offset, tf)``.
 
-    Lines arrive distinct (hash-partitioned by line key), so the per-line count
-    reuses that partitioning and needs no further shuffle.
+    Lines arrive distinct, so terms are counted inside each line: no task holds the
+    postings of more than one line at a time.
     """
-    toks = lines.select("path", "offset", F.explode(term_array(F.col("line"))).alias("term"))
-    return toks.groupBy("path", "offset", "term").agg(F.count(F.lit(1)).alias("tf")).select(
-        "term", "path", "offset", "tf"
-    )
+    return line_vectors(lines).select("path", "offset", F.inline("entries")).select("term", "path", "offset", "tf")
 
 
 def inverted_index(flat: DataFrame) -> DataFrame:

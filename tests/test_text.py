@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import association, search
 from strata.operators.association import pmi_pairs
 from strata.plans import search_jobs, text_jobs
 from strata.sources.corpus import text_lines
@@ -164,3 +165,11 @@ def test_pairs_are_counted_alike_in_any_number_of_passes(spark):
     for passes in (1, 3, 16):
         counted = association._count_pairs(table, passes).collect()
         assert {(r.term_a, r.term_b): r.cnt for r in counted} == want and len(counted) == len(want)
+
+
+def test_postings_are_counted_inside_each_line(spark):
+    rows = [("f", 0, "b a b c b"), ("f", 10, ""), ("f", 11, None), ("g", 0, "a")]
+    lines = spark.createDataFrame(rows, "path string, offset long, line string")
+    flat = search.postings(lines)
+    assert sorted(map(tuple, flat.collect())) == [("a", "f", 0, 1), ("a", "g", 0, 1), ("b", "f", 0, 3), ("c", "f", 0, 1)]
+    assert "Aggregate" not in flat._jdf.queryExecution().executedPlan().toString()
