@@ -16,8 +16,8 @@ LINE = ["path", "offset"]
 
 def line_vector_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unit-length term-frequency vector of every line, with its norm."""
-    flat = search.postings(corpus(spark, tables_dir))
-    return vectors.vector_normalize(flat, LINE, "term", "tf").select("path", "offset", "term", F.col("tf").alias("value"), "norm")
+    whole = search.line_vectors(corpus(spark, tables_dir))
+    return vectors.vector_normalize(whole, LINE, "term", "tf", entries="entries").select("path", "offset", "term", F.col("tf").alias("value"), "norm")
 
 
 LINE_VECTOR_NORMALIZE_SQL = f"""WITH {LINES_SQL}, p AS (SELECT term, path, "offset", count(*) AS tf FROM flat GROUP BY ALL),
@@ -49,20 +49,17 @@ def next_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _dots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def _dots(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = corpus(spark, tables_dir)
-    flat = search.postings(lines)
-    pairs = next_lines(lines)
-    dots = vectors.vector_dot(
-        flat, flat, pairs, ["offset"], ["next_offset"], shared=["path"], key="term", value="tf"
+    whole = search.line_vectors(lines)
+    return vectors.vector_dot(
+        whole, whole, next_lines(lines), ["offset"], ["next_offset"], shared=["path"], key="term", value="tf", entries="entries"
     )
-    return dots.select("path", "offset", "next_offset", F.col("dot").cast("long").alias("dot")), flat
 
 
 def adjacent_line_dot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dot product of each line's term-frequency vector with the next line's."""
-    dots, _ = _dots(spark, tables_dir)
-    return dots
+    return _dots(spark, tables_dir).select("path", "offset", "next_offset", "dot")
 
 
 ADJACENT_PAIRS_SQL = f"""{LINES_SQL},
@@ -86,14 +83,10 @@ ADJACENT_LINE_DOT_SQL = f"WITH {ADJACENT_PAIRS_SQL} SELECT path, \"offset\", nex
 def adjacent_line_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cosine similarity of each line and the next line of its file; null when
     either line has no tokens."""
-    dots, flat = _dots(spark, tables_dir)
-    norms = vectors.vector_norms(flat, LINE, "tf")
-    left = norms.select("path", "offset", F.col("norm").alias("n_a"))
-    right = norms.select("path", F.col("offset").alias("next_offset"), F.col("norm").alias("n_b"))
-    joined = dots.join(left, LINE, "left").join(right, ["path", "next_offset"], "left")
-    cosine = F.col("dot") / (F.col("n_a") * F.col("n_b"))
+    dots = _dots(spark, tables_dir)
+    cosine = F.col("dot") / (F.col("left_norm") * F.col("right_norm"))
     # rounding can lift the cosine of equal lines just above one
-    return joined.select("path", "offset", "next_offset", F.when(cosine > 1, 1.0).otherwise(cosine).alias("cosine"))
+    return dots.select("path", "offset", "next_offset", F.when(cosine > 1, 1.0).otherwise(cosine).alias("cosine"))
 
 
 ADJACENT_LINE_SIMILARITY_SQL = f"""WITH {ADJACENT_PAIRS_SQL}

@@ -88,3 +88,16 @@ def test_token_modes(spark):
     assert got("trim") == ["the", "cat's", "nd", "hat"]
     assert got("alpha") == ["the", "nd", "hat"]
     assert got("raw") == ["The", "cat's", "2nd", "(hat)"]
+
+
+def test_whole_vectors_equal_single_entries(spark):
+    rows = [(1, "x", 3), (1, "y", 4), (2, "y", 2), (2, "z", 1), (3, "q", 5)]
+    flat = spark.createDataFrame(rows, "id long, key string, value long")
+    whole = flat.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("key", "value"))).alias("entries"))
+    unit = vectors.vector_normalize(whole, ["id"], entries="entries").select("id", "key", "value", "norm")
+    want = vectors.vector_normalize(flat, ["id"]).select("id", "key", "value", "norm")
+    assert sorted(map(tuple, unit.collect())) == sorted(map(tuple, want.collect()))
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (3, 4)], "id long, other long")
+    dots = vectors.vector_dot(whole, whole, pairs, ["id"], ["other"], entries="entries").collect()
+    assert {(r.id, r.other): (r.dot, r.left_norm) for r in dots} == {(1, 2): (8, 5.0), (1, 3): (0, 5.0), (3, 4): (0, 5.0)}
+    assert {r.other: r.right_norm for r in dots}[4] is None
