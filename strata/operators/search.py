@@ -36,7 +36,9 @@ def postings(lines: DataFrame) -> DataFrame:
     Lines arrive distinct, so terms are counted inside each line: no task holds the
     postings of more than one line at a time.
     """
-    return line_vectors(lines).select("path", "offset", F.inline("entries")).select("term", "path", "offset", "tf")
+    # a plain inline would have Spark count every line's terms once more, to filter out lines without any
+    flat = line_vectors(lines).select("path", "offset", F.inline_outer("entries")).where(F.col("term").isNotNull())
+    return flat.select("term", "path", "offset", "tf")
 
 
 def inverted_index(flat: DataFrame) -> DataFrame:
@@ -240,8 +242,12 @@ def tf_histogram(flat: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def missing_terms(flat: DataFrame, terms: DataFrame) -> DataFrame:
-    """Given terms that the index does not hold: ``(term)``."""
-    return terms.join(flat.select("term"), "term", "left_anti")
+    """Given terms that the index does not hold: ``(term)``.
+
+    The postings are cut down to the given terms first, so no frequent term is gathered in a task.
+    """
+    held = flat.select("term").join(terms, "term", "left_semi").distinct()
+    return terms.join(held, "term", "left_anti")
 
 
 def term_lines(flat: DataFrame, term: str) -> DataFrame:

@@ -173,3 +173,21 @@ def test_postings_are_counted_inside_each_line(spark):
     flat = search.postings(lines)
     assert sorted(map(tuple, flat.collect())) == [("a", "f", 0, 1), ("a", "g", 0, 1), ("b", "f", 0, 3), ("c", "f", 0, 1)]
     assert "Aggregate" not in flat._jdf.queryExecution().executedPlan().toString()
+
+
+def test_missing_terms_shuffle_no_postings(spark):
+    rows = [("a", 0, "The cat saw the dog"), ("a", 20, "the the"), ("b", 0, ""), ("b", 1, None)]
+    lines = spark.createDataFrame(rows, "path string, offset long, line string")
+    terms = spark.createDataFrame([("the",), ("The",), ("bird",)], "term string")
+    found = search.missing_terms(search.postings(lines), terms)
+    assert sorted(r.term for r in found.collect()) == ["The", "bird"]
+    # the postings meet the given terms before anything gathers them by term
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+
+
+def test_postings_count_each_line_once(spark):
+    lines = spark.createDataFrame([("a", 0, "b a b"), ("a", 6, "--"), ("a", 9, None)], "path string, offset long, line string")
+    flat = search.postings(lines)
+    assert sorted(map(tuple, flat.collect())) == [("a", "a", 0, 1), ("b", "a", 0, 2)]
+    assert flat._jdf.queryExecution().optimizedPlan().toString().count("zip_with(") == 1
