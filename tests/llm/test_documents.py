@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,8 +10,9 @@ import xxhash
 
 import corpus_pipeline
 from strata.llm import (
-    decontamination, katz, languages, line_dedup, pieces, quality_rules, quality_trees, sharding, simhash, token_counts,
+    common, decontamination, katz, languages, line_dedup, pieces, quality_rules, quality_trees, sharding, simhash, token_counts,
 )
+from strata.session import checkpoint_dir
 
 SCHEMA = "doc_id long, text string, score string, id string"  # two columns that results use as names
 PLAIN = "the quick brown fox jumps over the lazy dog while nine old owls watch from a tall green tree near the river bank"
@@ -149,6 +151,27 @@ def test_lines_of_repeated_and_null_ids_stay_apart(spark):
     assert sorted(kept) == sorted({line for _, t in rows for line in t.split("\n")})
 
 
+def test_a_table_read_from_files_needs_no_copy_for_its_row_keys(spark, tmp_path):
+    rows = [(2, "a"), (2, "a"), (2, "b"), (None, "a"), (None, "c")] * 2
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    keyed = common.with_row_key(docs, as_read=True)
+    assert sorted(keyed.inputFiles()) == sorted(docs.inputFiles())
+    keys = [r.row_key for r in keyed.collect()]
+    assert len(set(keys)) == len(rows) and {k.id for k in sorted(keys, key=lambda k: k.no_id)[:6]} == {2}
+    first = line_dedup.without_repeated_lines(docs, as_read=True).where("text <> ''").collect()
+    assert sorted(r.text for r in first) == ["a", "b", "c"]
+
+
+def test_compared_lines_are_deleted_when_their_groups_are_known(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+    groups = line_dedup.repeated_lines(table(spark, [PLAIN, PLAIN.replace("lazy", "tired"), "something else"]))
+    left = {p.name.rsplit("-", 1)[0] for p in set(folder.iterdir()) - before}
+    assert left <= {"lines", "line-places", "line-links", "line-groups", "components"}
+    assert groups.select("group_id").distinct().count() == 2
+
+
 def test_line_fingerprint_is_the_majority_of_its_different_words(spark):
     line = "b a c a d e"
     row = line_dedup.line_fingerprints(table(spark, [line])).first()
