@@ -191,3 +191,30 @@ def test_postings_count_each_line_once(spark):
     flat = search.postings(lines)
     assert sorted(map(tuple, flat.collect())) == [("a", "a", 0, 1), ("b", "a", 0, 2)]
     assert flat._jdf.queryExecution().optimizedPlan().toString().count("zip_with(") == 1
+
+
+def test_a_task_adds_up_its_pairs_before_they_are_shuffled(monkeypatch):
+    from collections import Counter
+    from itertools import combinations
+
+    import numpy as np
+    import pyarrow as pa
+
+    rng = np.random.default_rng(1)
+    sets = [sorted(set(rng.integers(0, 40, rng.integers(0, 20)).tolist())) for _ in range(300)]
+    want = Counter(p for s in sets for p in combinations(s, 2))
+    batches = [pa.RecordBatch.from_arrays([pa.array(sets[i:i + 70], pa.list_(pa.int64()))], ["terms"]) for i in range(0, 300, 70)]
+
+    def rows(k):
+        return [r for b in association._pair_sums(batches, 3, k) for r in zip(*b.to_pydict().values(), strict=True)]
+
+    for sorted_at_once in (association.SORTED_PAIRS, 50):
+        monkeypatch.setattr(association, "SORTED_PAIRS", sorted_at_once)
+        found = [r for k in range(3) for r in rows(k)]
+        assert {(a, b): n for a, b, n in found} == want and len(found) == len(want)
+    monkeypatch.setattr(association, "HELD_PAIRS", 100)  # more pairs than that leave in several sums
+    sums = Counter()
+    for k in range(3):
+        for a, b, n in rows(k):
+            sums[a, b] += n
+    assert sums == want
