@@ -390,7 +390,7 @@ SELECT term, rank::INT AS rank, partner, pmi FROM (
 def pmi_lines(spark: SparkSession, tables_dir: str, cap: int = 100, min_count: int = 10) -> DataFrame:
     """Line-based PMI under the early-term cap, in both orientations."""
     lines = corpus(spark, tables_dir)
-    freq = text.line_frequency(lines, cap)
+    freq = materialize(text.line_frequency(lines, cap), scratch_path(spark, "line-frequency"))  # its size is then known
     return association.pmi_lines(lines, freq, cap, min_count)
 
 

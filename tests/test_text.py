@@ -222,5 +222,5 @@ def test_a_task_adds_up_its_pairs_before_they_are_shuffled(monkeypatch):
 
 def test_pairs_meet_stored_term_counts(spark, corpus):
     # counted again beside the pairs, the terms would have no known size, and large pair tables be shuffled to join them
-    for job in (text_jobs.pairs_pmi_job,):
+    for job in (text_jobs.pairs_pmi_job, text_jobs.pmi_lines):
         assert "Generate" not in job(spark, corpus)._jdf.queryExecution().optimizedPlan().toString()
